@@ -1,0 +1,16 @@
+"""Size checks before broadcasting a side of a join."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Lookup tables up to this many rows are shipped to every executor.
+BROADCAST_ROW_LIMIT = 2_000_000
+
+
+def broadcast_if_small(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """Broadcast `df` when it has at most `limit` rows, else leave it to a
+    shuffle join (which adaptive execution may still broadcast or split)."""
+    n = df.limit(limit + 1).count()
+    return F.broadcast(df) if n <= limit else df

@@ -4,6 +4,7 @@ import pytest
 
 from payguard.plans import payment_jobs as pj
 from payguard.plans import scoring_jobs as sj
+from payguard.plans import state_jobs as st
 from tests.oracle import assert_matches
 
 CASES = {
@@ -23,6 +24,17 @@ CASES = {
     "label_transactions": pj.label_transactions,
     "one_hot_categories": pj.one_hot_categories,
     "feature_importance": sj.feature_importance,
+    "prior_velocity": st.prior_velocity,
+    "distinct_devices": st.distinct_devices,
+    "velocity_rules": st.velocity_rules,
+    "velocity_snapshot": st.velocity_snapshot,
+    "device_accounts": st.device_accounts,
+    "lookup_account_snapshot": st.lookup_account_snapshot,
+    "enrich_transactions": st.enrich_transactions,
+    "limit_breaches": st.limit_breaches,
+    "active_outage": st.active_outage,
+    "nearest_outage": st.nearest_outage,
+    "outage_features": st.outage_features,
 }
 
 
