@@ -5,6 +5,7 @@ import pytest
 from payguard.plans import payment_jobs as pj
 from payguard.plans import scoring_jobs as sj
 from payguard.plans import state_jobs as st
+from payguard.plans import monitor_jobs as mj
 from tests.oracle import assert_matches
 
 CASES = {
@@ -35,6 +36,16 @@ CASES = {
     "active_outage": st.active_outage,
     "nearest_outage": st.nearest_outage,
     "outage_features": st.outage_features,
+    "decoded_payments": mj.decoded_payments,
+    "validate_alert_events": mj.validate_alert_events,
+    "decision_counts": mj.decision_counts,
+    "metric_histograms": mj.metric_histograms,
+    "histogram_quantiles": mj.histogram_quantiles,
+    "decision_rates": mj.decision_rates,
+    "latest_rows": mj.latest_rows,
+    "drift_baseline": mj.drift_baseline,
+    "psi": mj.psi,
+    "drift_report": mj.drift_report,
 }
 
 
