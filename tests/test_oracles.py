@@ -6,6 +6,7 @@ from payguard.plans import payment_jobs as pj
 from payguard.plans import scoring_jobs as sj
 from payguard.plans import state_jobs as st
 from payguard.plans import monitor_jobs as mj
+from payguard.plans import eval_jobs as ej
 from tests.oracle import assert_matches
 
 CASES = {
@@ -46,6 +47,17 @@ CASES = {
     "drift_baseline": mj.drift_baseline,
     "psi": mj.psi,
     "drift_report": mj.drift_report,
+    "training_features": pj.training_features,
+    "score_trees": sj.score_trees,
+    "roc_auc": ej.roc_auc,
+    "average_precision": ej.average_precision,
+    "threshold_sweep": ej.threshold_sweep,
+    "weighted_log_loss": ej.weighted_log_loss,
+    "class_balance": ej.class_balance,
+    "stats_by_class": ej.stats_by_class,
+    "fraud_rate_by_category": ej.fraud_rate_by_category,
+    "histograms_by_class": ej.histograms_by_class,
+    "temporal_folds": ej.temporal_folds,
 }
 
 
