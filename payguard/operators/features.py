@@ -12,48 +12,37 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from payguard.functions import vocab
-from payguard.operators.sequence import (
-    DEFAULT_BUCKET_US, carry_last, micros, positions, running_sums, time_bucket,
-)
+from payguard.operators.sequence import DEFAULT_BUCKET_US, micros, running_sums, time_bucket
+from payguard.operators.timeline import history_features, sender_timeline
+from payguard.sources.tables import ACCOUNT_LOOKUP_SCHEMA, SIM_SWAPS_SCHEMA
 
 SENDER = "sender_account_id"
 TID = "transaction_id"
 MINUTE_US = 60_000_000
 
 
-def _with_time(df: DataFrame, bucket_us: int) -> DataFrame:
-    return df.withColumn("__t", micros("timestamp")).withColumn(
-        "__b", time_bucket("__t", bucket_us))
+def _timeline(clean: DataFrame, accounts: DataFrame | None = None,
+              swaps: DataFrame | None = None, bucket_us: int = DEFAULT_BUCKET_US) -> DataFrame:
+    spark = clean.sparkSession
+    if accounts is None:
+        accounts = spark.createDataFrame([], ACCOUNT_LOOKUP_SCHEMA)
+    if swaps is None:
+        swaps = spark.createDataFrame([], SIM_SWAPS_SCHEMA)
+    return sender_timeline(clean, accounts, swaps, bucket_us=bucket_us)
 
 
 def device_changed(clean: DataFrame, bucket_us: int = DEFAULT_BUCKET_US) -> DataFrame:
     """1 when the sender's previous payment used a different device, and on
     the first payment or when either device is null."""
-    base = _with_time(clean.select(TID, SENDER, "timestamp", "sender_device_id"), bucket_us)
-    pos = positions(base, [SENDER], "__b", [F.col("__t"), F.col(TID)])
-    prev = pos.select(SENDER, (F.col("pos") + 1).alias("pos"),
-                      F.col("sender_device_id").alias("__prev_dev"),
-                      F.lit(True).alias("__has_prev"))
-    j = pos.join(prev, [SENDER, "pos"], "left")
-    same = (F.col("__has_prev") & F.col("sender_device_id").isNotNull()
-            & F.col("__prev_dev").isNotNull()
-            & (F.col("sender_device_id") == F.col("__prev_dev")))
-    return j.select(TID, F.when(F.coalesce(same, F.lit(False)), 0).otherwise(1)
-                    .cast("int").alias("device_changed"))
-
-
-def new_device_first_tx(clean: DataFrame) -> DataFrame:
-    """1 on the first payment of each (sender, device) pair; 0 for a null device.
-
-    The first payment per pair is found by a partial aggregate, then matched
-    back on the unique transaction id, so no per-pair window is needed.
-    """
-    firsts = (clean.where(F.col("sender_device_id").isNotNull())
-              .groupBy(SENDER, "sender_device_id")
-              .agg(F.min(F.struct("timestamp", TID)).alias("m"))
-              .select(F.col("m." + TID).alias(TID), F.lit(1).alias("__first")))
-    return clean.select(TID).join(firsts, TID, "left").select(
-        TID, F.coalesce("__first", F.lit(0)).cast("int").alias("new_device_first_tx"))
+    h = history_features
+    tl = _timeline(clean, bucket_us=bucket_us)
+    return tl.select(TID, h(tl)["device_changed"].alias("device_changed"))
+
+
+def new_device_first_tx(clean: DataFrame, bucket_us: int = DEFAULT_BUCKET_US) -> DataFrame:
+    """1 on the first payment of each (sender, device) pair; 0 for a null device."""
+    tl = _timeline(clean, bucket_us=bucket_us)
+    return tl.select(TID, history_features(tl)["new_device_first_tx"].alias("new_device_first_tx"))
 
 
 def trailing_counts(clean: DataFrame, windows_us: dict[str, int], *, include_self: bool,
@@ -106,103 +95,60 @@ def trailing_counts(clean: DataFrame, windows_us: dict[str, int], *, include_sel
     return g.select(*cols)
 
 
-def rolling_velocity(clean: DataFrame, window_us: int = 3_600_000_000,
-                     bucket_us: int = DEFAULT_BUCKET_US) -> DataFrame:
-    """Payments of the sender in (t - w, t], this one and earlier ties only."""
-    c = trailing_counts(clean, {"w": window_us}, include_self=True, closed_lower=False,
-                        bucket_us=bucket_us)
-    return c.select(TID, F.col("count_w").alias("velocity_1h"))
-
-
-def daily_baseline(clean: DataFrame) -> DataFrame:
-    """Per sender: payments per active UTC day over the whole table.
+def rolling_velocity(clean: DataFrame, bucket_us: int = DEFAULT_BUCKET_US) -> DataFrame:
+    """Payments of the sender in (t - 1h, t], this one and earlier ties only."""
+    return _timeline(clean, bucket_us=bucket_us).select(TID, "velocity_1h")
 
-    Counted per (sender, date) first, so a busy sender is spread over its
-    dates before the per-sender total is taken.
-    """
-    return (clean.groupBy(SENDER, F.to_date("timestamp").alias("d")).count()
-            .groupBy(SENDER).agg((F.sum("count") / F.count(F.lit(1))).alias("baseline")))
-
-
-def velocity_spike_ratio(clean: DataFrame, velocity: DataFrame | None = None,
-                         default_baseline: float = 2.5) -> DataFrame:
-    """velocity_1h / (baseline / 24 + 0.1) with the sender's daily baseline."""
-    velocity = velocity if velocity is not None else rolling_velocity(clean)
-    base = daily_baseline(clean)
-    j = (clean.select(TID, SENDER).join(velocity, TID).join(base, SENDER, "left"))
-    b = F.coalesce(F.col("baseline"), F.lit(default_baseline))
-    return j.select(TID, (F.col("velocity_1h") / (b / 24 + 0.1)).alias("velocity_spike_ratio"))
 
-
-def latest_activation(clean: DataFrame, swaps: DataFrame,
-                      bucket_us: int = DEFAULT_BUCKET_US) -> DataFrame:
-    """Per payment, the sender's swap with the latest activation at or before
-    the payment (ties: the smallest event id), as (act_us, overlap) or null.
-
-    An as-of join written as a union of swaps and payments and a carried
-    last value, so it has no tolerance and never multiplies rows.
-    """
-    sw = (swaps.where(F.col("activation_timestamp").isNotNull())
-          .groupBy(F.col("account_id").alias(SENDER), "activation_timestamp")
-          .agg(F.min_by("loadshedding_overlap", "event_id").alias("overlap"),
-               F.min("event_id").alias("event_id")))
-    left = clean.select(SENDER, TID, micros("timestamp").alias("__t"),
-                        F.lit(1).alias("__kind"),
-                        F.lit(None).cast("struct<act:bigint,overlap:boolean,event_id:string>")
-                        .alias("__v"))
-    right = sw.select(SENDER, F.lit(None).cast("string").alias(TID),
-                      micros("activation_timestamp").alias("__t"), F.lit(0).alias("__kind"),
-                      F.struct(micros("activation_timestamp").alias("act"),
-                               F.col("overlap").alias("overlap"),
-                               F.col("event_id").alias("event_id")).alias("__v"))
-    u = left.unionByName(right).withColumn("__b", time_bucket("__t", bucket_us))
-    r = carry_last(u, [SENDER], "__b", [F.col("__t"), F.col("__kind"), F.col(TID)],
-                   F.col("__v"), "swap")
-    return r.where(F.col("__kind") == 1).select(TID, "__t", "swap")
+def velocity_spike_ratio(clean: DataFrame, default_baseline: float = 2.5,
+                         bucket_us: int = DEFAULT_BUCKET_US) -> DataFrame:
+    """velocity_1h / (baseline / 24 + 0.1), where the baseline is the
+    sender's payments per active UTC day over the whole table."""
+    tl = _timeline(clean, bucket_us=bucket_us)
+    f = history_features(tl, default_baseline=default_baseline)
+    return tl.select(TID, f["velocity_spike_ratio"].alias("velocity_spike_ratio"))
 
 
 def sim_swap_proximity(clean: DataFrame, swaps: DataFrame, cap_minutes: float = 1440.0,
                        bucket_us: int = DEFAULT_BUCKET_US) -> DataFrame:
-    """Minutes since the latest activation (capped, -1 without one) and that
-    swap's power-cut overlap flag."""
-    r = latest_activation(clean, swaps, bucket_us)
-    minutes = (F.col("__t") - F.col("swap.act")) / F.lit(MINUTE_US)
-    return r.select(
-        TID,
-        F.when(F.col("swap").isNull(), F.lit(-1.0))
-        .otherwise(F.least(minutes, F.lit(cap_minutes))).cast("double")
-        .alias("time_since_sim_swap_minutes"),
-        F.when(F.coalesce(F.col("swap.overlap"), F.lit(False)), 1).otherwise(0).cast("int")
-        .alias("is_loadshedding_coincident"))
+    """Minutes since the latest activation at or before the payment (capped,
+    -1 without one) and that swap's power-cut overlap flag. An as-of join
+    without tolerance: an old activation keeps counting."""
+    tl = _timeline(clean, swaps=swaps, bucket_us=bucket_us)
+    f = history_features(tl, cap_minutes=cap_minutes)
+    return tl.select(TID, f["time_since_sim_swap_minutes"].alias("time_since_sim_swap_minutes"),
+                     f["is_loadshedding_coincident"].alias("is_loadshedding_coincident"))
 
 
 def account_features(clean: DataFrame, accounts: DataFrame,
                      default_balance: float = 10000.0) -> DataFrame:
-    """Province mismatch against the sender's account and amount/balance."""
+    """Province mismatch against the sender's account (nulls compare as
+    empty strings) and amount / (balance + 1), balance defaulting to 10,000."""
     acc = accounts.select(F.col("account_id").alias(SENDER),
-                          F.col("province").alias("__acc_prov"),
-                          F.col("balance_zar").alias("__bal"))
+                          F.col("province").alias("acc_province"),
+                          F.col("balance_zar").alias("acc_balance"))
     j = clean.select(TID, SENDER, "sender_province", "amount_zar").join(acc, SENDER, "left")
-    mismatch = (F.coalesce("sender_province", F.lit("")) != F.coalesce("__acc_prov", F.lit("")))
-    bal = F.coalesce(F.col("__bal"), F.lit(default_balance))
-    return j.select(
-        TID, mismatch.cast("int").alias("province_mismatch"),
-        F.try_divide(F.col("amount_zar").cast("double"), bal + 1.0).alias(
-            "amount_to_balance_ratio"))
+    f = history_features(j, default_balance=default_balance)
+    return j.select(TID, f["province_mismatch"].alias("province_mismatch"),
+                    f["amount_to_balance_ratio"].alias("amount_to_balance_ratio"))
 
 
-def amount_time_columns() -> list:
+def amount_time_exprs() -> dict:
+    """Amount, ln(1 + amount), UTC hour, weekend flag and the device-reported
+    outage flag and stage (null as 0), by output name."""
     amount = F.col("amount_zar").cast("double")
-    return [
-        amount.alias("amount_zar"),
-        F.log1p(amount).alias("log_amount"),
-        F.hour("timestamp").cast("int").alias("hour_of_day"),
-        F.dayofweek("timestamp").isin(1, 7).cast("int").alias("is_weekend"),
-        F.coalesce(F.col("loadshedding_active"), F.lit(False)).cast("int")
-        .alias("loadshedding_active"),
-        F.coalesce(F.col("loadshedding_stage"), F.lit(0)).cast("int")
-        .alias("loadshedding_stage"),
-    ]
+    return {
+        "amount_zar": amount,
+        "log_amount": F.log1p(amount),
+        "hour_of_day": F.hour("timestamp").cast("int"),
+        "is_weekend": F.dayofweek("timestamp").isin(1, 7).cast("int"),
+        "loadshedding_active": F.coalesce(F.col("loadshedding_active"), F.lit(False)).cast("int"),
+        "loadshedding_stage": F.coalesce(F.col("loadshedding_stage"), F.lit(0)).cast("int"),
+    }
+
+
+def amount_time_columns() -> list:
+    return [c.alias(n) for n, c in amount_time_exprs().items()]
 
 
 def amount_time_features(clean: DataFrame) -> DataFrame:
@@ -220,19 +166,23 @@ def label_transactions(clean: DataFrame) -> DataFrame:
     return clean.select(TID, label_column().alias("label"))
 
 
-def one_hot_columns() -> list:
-    cols = []
+def one_hot_exprs() -> dict:
+    """Rail and category indicators in the model's fixed vocabulary; a value
+    outside it (or null) sets no indicator."""
+    cols = {}
     for name in vocab.RAIL_FEATURES:
         value = name[len("payment_rail_"):]
-        cols.append(F.coalesce(F.col("payment_rail") == value, F.lit(False)).cast("int")
-                    .alias(name))
+        cols[name] = F.coalesce(F.col("payment_rail") == value, F.lit(False)).cast("int")
     for name in vocab.CATEGORY_FEATURES:
         value = name[len("merchant_category_"):]
-        cols.append(F.coalesce(F.col("merchant_category") == value, F.lit(False)).cast("int")
-                    .alias(name))
+        cols[name] = F.coalesce(F.col("merchant_category") == value, F.lit(False)).cast("int")
     return cols
 
 
+def one_hot_columns() -> list:
+    return [c.alias(n) for n, c in one_hot_exprs().items()]
+
+
 def one_hot_categories(clean: DataFrame) -> DataFrame:
     """Rail and category indicators in the model's fixed vocabulary."""
     return clean.select(TID, *one_hot_columns())
@@ -254,20 +204,10 @@ def align_features(rows: DataFrame, features: list[str] | None = None) -> DataFr
 
 def build_features(clean: DataFrame, accounts: DataFrame, swaps: DataFrame,
                    bucket_us: int = DEFAULT_BUCKET_US) -> DataFrame:
-    """The training table: id, sender, timestamp, label and the 34 inputs."""
-    vel = rolling_velocity(clean, bucket_us=bucket_us)
-    parts = [
-        device_changed(clean, bucket_us),
-        new_device_first_tx(clean),
-        vel,
-        velocity_spike_ratio(clean, vel),
-        sim_swap_proximity(clean, swaps, bucket_us=bucket_us),
-        account_features(clean, accounts),
-    ]
-    base = clean.select(TID, SENDER, "timestamp", label_column().alias("label"),
-                        *amount_time_columns(), *one_hot_columns())
-    out = base
-    for p in parts:
-        out = out.join(p, TID, "left")
-    return out.select(TID, SENDER, "timestamp", "label",
-                      *[F.col(f).cast("double").alias(f) for f in vocab.MODEL_FEATURES])
+    """The training table: id, sender, timestamp, label and the 34 inputs,
+    all computed from one sender timeline (one shuffle of the payments)."""
+    tl = _timeline(clean, accounts, swaps, bucket_us)
+    hist = history_features(tl)
+    cols = {**amount_time_exprs(), **one_hot_exprs(), **hist}
+    return tl.select(TID, SENDER, "timestamp", label_column().alias("label"),
+                     *[cols[f].cast("double").alias(f) for f in vocab.MODEL_FEATURES])

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from payguard.operators.quality import clean_payments
+from payguard.session import materialize
 from payguard.sources.tables import read_table
 
 
@@ -17,6 +18,12 @@ def clean(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean_payments(payments(spark, data_dir))
 
 
+def clean_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean payments written once to the shared checkpoint folder, for jobs
+    that read them along several branches of one plan."""
+    return materialize(clean(spark, data_dir))
+
+
 def accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "accounts")
 

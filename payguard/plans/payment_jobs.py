@@ -44,28 +44,28 @@ def profile_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def device_changed(spark: SparkSession, data_dir: str) -> DataFrame:
-    return feat.device_changed(common.clean(spark, data_dir))
+    return feat.device_changed(common.clean_table(spark, data_dir))
 
 
 def new_device_first_tx(spark: SparkSession, data_dir: str) -> DataFrame:
-    return feat.new_device_first_tx(common.clean(spark, data_dir))
+    return feat.new_device_first_tx(common.clean_table(spark, data_dir))
 
 
 def rolling_velocity(spark: SparkSession, data_dir: str) -> DataFrame:
-    return feat.rolling_velocity(common.clean(spark, data_dir))
+    return feat.rolling_velocity(common.clean_table(spark, data_dir))
 
 
 def velocity_spike_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
-    return feat.velocity_spike_ratio(common.clean(spark, data_dir))
+    return feat.velocity_spike_ratio(common.clean_table(spark, data_dir))
 
 
 def sim_swap_proximity(spark: SparkSession, data_dir: str) -> DataFrame:
-    return feat.sim_swap_proximity(common.clean(spark, data_dir),
+    return feat.sim_swap_proximity(common.clean_table(spark, data_dir),
                                    common.swaps(spark, data_dir))
 
 
 def account_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    return feat.account_features(common.clean(spark, data_dir),
+    return feat.account_features(common.clean_table(spark, data_dir),
                                  common.accounts(spark, data_dir))
 
 
@@ -82,5 +82,5 @@ def one_hot_categories(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def training_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    return feat.build_features(common.clean(spark, data_dir), common.accounts(spark, data_dir),
+    return feat.build_features(common.clean_table(spark, data_dir), common.accounts(spark, data_dir),
                                common.swaps(spark, data_dir))

@@ -19,7 +19,7 @@ def scored_payments(spark: SparkSession, data_dir: str,
                     graph_scores: DataFrame | None = None) -> DataFrame:
     """Clean payments with tree score, graph score (when given per account),
     ensemble score and decision."""
-    clean = common.clean(spark, data_dir)
+    clean = common.clean_table(spark, data_dir)
     feats = feat.build_features(clean, common.accounts(spark, data_dir),
                                 common.swaps(spark, data_dir))
     trees = scoring.score_trees(feats, model(spark, data_dir), keep=[feat.TID])
@@ -38,7 +38,7 @@ def scored_payments(spark: SparkSession, data_dir: str,
 
 
 def score_trees(spark: SparkSession, data_dir: str) -> DataFrame:
-    clean = common.clean(spark, data_dir)
+    clean = common.clean_table(spark, data_dir)
     feats = feat.build_features(clean, common.accounts(spark, data_dir),
                                 common.swaps(spark, data_dir))
     return scoring.score_trees(feats, model(spark, data_dir))
@@ -51,7 +51,7 @@ def decisions_by_rail(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def nonzero_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    clean = common.clean(spark, data_dir)
+    clean = common.clean_table(spark, data_dir)
     feats = feat.build_features(clean, common.accounts(spark, data_dir),
                                 common.swaps(spark, data_dir))
     return scoring.nonzero_features(feat.align_features(feats), model(spark, data_dir))

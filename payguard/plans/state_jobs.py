@@ -10,32 +10,32 @@ from payguard.sources.tables import write_table
 
 
 def prior_velocity(spark: SparkSession, data_dir: str) -> DataFrame:
-    return velocity.prior_velocity(common.clean(spark, data_dir))
+    return velocity.prior_velocity(common.clean_table(spark, data_dir))
 
 
 def distinct_devices(spark: SparkSession, data_dir: str) -> DataFrame:
-    return velocity.distinct_devices(common.clean(spark, data_dir))
+    return velocity.distinct_devices(common.clean_table(spark, data_dir))
 
 
 def velocity_rules(spark: SparkSession, data_dir: str) -> DataFrame:
-    return velocity.velocity_rules(velocity.prior_velocity(common.clean(spark, data_dir)))
+    return velocity.velocity_rules(velocity.prior_velocity(common.clean_table(spark, data_dir)))
 
 
 def velocity_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
-    return velocity.velocity_snapshot(common.clean(spark, data_dir))
+    return velocity.velocity_snapshot(common.clean_table(spark, data_dir))
 
 
 def device_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return velocity.device_accounts(common.clean(spark, data_dir))
+    return velocity.device_accounts(common.clean_table(spark, data_dir))
 
 
 def lookup_account_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
-    return velocity.lookup_account_snapshot(common.clean(spark, data_dir),
+    return velocity.lookup_account_snapshot(common.clean_table(spark, data_dir),
                                             common.snapshots(spark, data_dir))
 
 
 def enrich_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
-    return velocity.enrich_transactions(common.clean(spark, data_dir),
+    return velocity.enrich_transactions(common.clean_table(spark, data_dir),
                                         common.snapshots(spark, data_dir))
 
 
@@ -47,18 +47,18 @@ def write_enriched(spark: SparkSession, data_dir: str, out_path: str) -> None:
 
 
 def limit_breaches(spark: SparkSession, data_dir: str) -> DataFrame:
-    return velocity.limit_breaches(common.clean(spark, data_dir))
+    return velocity.limit_breaches(common.clean_table(spark, data_dir))
 
 
 def active_outage(spark: SparkSession, data_dir: str) -> DataFrame:
-    return intervals.active_outage(common.clean(spark, data_dir), common.outages(spark, data_dir))
+    return intervals.active_outage(common.clean_table(spark, data_dir), common.outages(spark, data_dir))
 
 
 def nearest_outage(spark: SparkSession, data_dir: str) -> DataFrame:
-    return intervals.nearest_outage(common.clean(spark, data_dir),
+    return intervals.nearest_outage(common.clean_table(spark, data_dir),
                                     common.outages(spark, data_dir))
 
 
 def outage_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    return intervals.outage_features(common.clean(spark, data_dir),
+    return intervals.outage_features(common.clean_table(spark, data_dir),
                                      common.outages(spark, data_dir))

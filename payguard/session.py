@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job expects: UTC instants, adaptive execution with skew
 # splitting, and Arrow transfer for the few pandas steps.
@@ -22,6 +22,26 @@ def configure(spark: SparkSession) -> SparkSession:
     return spark
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Write `df` to the shared checkpoint folder and read it back, cutting
+    its lineage, so a plan that reads it along several branches computes it
+    once and a lost executor does not force a recomputation from the raw
+    tables. Without a configured folder the plan is returned unchanged."""
+    spark = df.sparkSession
+    path = shared_checkpoint_dir(spark)
+    if not path:
+        return df
+    if spark.sparkContext.getCheckpointDir() is None:
+        spark.sparkContext.setCheckpointDir(path)
+    return df.checkpoint(eager=True)
+
+
+def shared_checkpoint_dir(spark: SparkSession) -> str | None:
+    """The folder named by spark.checkpoint.dir, or None when unset."""
+    path = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+    return path or spark.sparkContext.getCheckpointDir()
+
+
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared checkpoint folder the cluster names in spark.checkpoint.dir.
 
@@ -29,9 +49,7 @@ def checkpoint_dir(spark: SparkSession) -> str:
     is a configuration error, because a machine-local folder does not
     survive the loss of an executor.
     """
-    path = spark.conf.get("spark.checkpoint.dir", None)
-    if not path:
-        path = spark.sparkContext.getCheckpointDir()
+    path = shared_checkpoint_dir(spark)
     if not path:
         raise RuntimeError("spark.checkpoint.dir is not set")
     spark.sparkContext.setCheckpointDir(path)

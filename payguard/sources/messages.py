@@ -66,7 +66,8 @@ def parse_envelopes(messages: DataFrame) -> DataFrame:
 
 
 def _payment_columns() -> dict[str, Column]:
-    p = lambda f: F.col("env.payload." + f)
+    def p(f):
+        return F.col("env.payload." + f)
     return {
         "transaction_id": p("transaction_id"),
         "timestamp": _ts(p("timestamp")),
@@ -160,7 +161,8 @@ def alert_events(messages: DataFrame) -> DataFrame:
     """Alert events of the log, parsed, with their rule check."""
     m = parse_envelopes(messages).where(
         ~F.col("malformed") & (F.col("env.event_type") == ALERT_EVENT))
-    p = lambda f: F.col("env.payload." + f)
+    def p(f):
+        return F.col("env.payload." + f)
     scores = {s: p(s) for s in ("sim_swap_score", "gnn_score", "ensemble_score")}
     bad_score = F.lit(False)
     for raw in scores.values():

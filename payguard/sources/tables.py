@@ -38,6 +38,13 @@ SIM_SWAPS_SCHEMA = T.StructType([
     T.StructField("loadshedding_overlap", T.BooleanType()),
 ])
 
+# The account columns that per-payment features look up.
+ACCOUNT_LOOKUP_SCHEMA = T.StructType([
+    T.StructField("account_id", T.StringType()),
+    T.StructField("province", T.StringType()),
+    T.StructField("balance_zar", T.DoubleType()),
+])
+
 OUTAGES_SCHEMA = T.StructType([
     T.StructField("province_code", T.StringType()),
     T.StructField("stage", T.IntegerType()),

@@ -10,8 +10,8 @@ SELECT c.transaction_id, c.sender_account_id, c."timestamp", l.label,
   c.amount_zar::DOUBLE AS amount_zar,
   amount_to_balance_ratio::DOUBLE AS amount_to_balance_ratio,
   log_amount::DOUBLE AS log_amount,
-  loadshedding_active::DOUBLE AS loadshedding_active,
-  loadshedding_stage::DOUBLE AS loadshedding_stage,
+  a.loadshedding_active::DOUBLE AS loadshedding_active,
+  a.loadshedding_stage::DOUBLE AS loadshedding_stage,
   hour_of_day::DOUBLE AS hour_of_day,
   is_weekend::DOUBLE AS is_weekend,
   payment_rail_ATM::DOUBLE AS payment_rail_ATM,
@@ -43,5 +43,5 @@ JOIN {{velocity_spike_ratio}} USING (transaction_id)
 JOIN {{sim_swap_proximity}} USING (transaction_id)
 JOIN {{account_features}} USING (transaction_id)
 JOIN (SELECT transaction_id, log_amount, hour_of_day, is_weekend, loadshedding_active,
-             loadshedding_stage FROM {{amount_time_features}}) USING (transaction_id)
+             loadshedding_stage FROM {{amount_time_features}}) a USING (transaction_id)
 JOIN {{one_hot_categories}} USING (transaction_id)

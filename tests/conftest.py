@@ -22,15 +22,13 @@ def spark():
     builder = (SparkSession.builder.master("local[*]")
                .config("spark.sql.shuffle.partitions", "8")
                .config("spark.ui.enabled", "false")
-               .config("spark.driver.memory", "8g"))
+               .config("spark.ui.showConsoleProgress", "false")
+               .config("spark.driver.memory", "8g")
+               .config("spark.checkpoint.dir", tempfile.mkdtemp(prefix="payguard-ckpt-")))
     for k, v in RECOMMENDED_CONF.items():
         builder = builder.config(k, v)
     session = builder.getOrCreate()
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        path = tempfile.mkdtemp(prefix="payguard-ckpt-")
-        session.conf.set("spark.checkpoint.dir", path)
-        session.sparkContext.setCheckpointDir(path)
     yield session
 
 
