@@ -7,6 +7,7 @@ from payguard.plans import scoring_jobs as sj
 from payguard.plans import state_jobs as st
 from payguard.plans import monitor_jobs as mj
 from payguard.plans import eval_jobs as ej
+from payguard.plans import graph_jobs as gj
 from tests.oracle import assert_matches
 
 CASES = {
@@ -58,6 +59,11 @@ CASES = {
     "fraud_rate_by_category": ej.fraud_rate_by_category,
     "histograms_by_class": ej.histograms_by_class,
     "temporal_folds": ej.temporal_folds,
+    "graph_vertices": gj.graph_vertices,
+    "graph_edges": gj.graph_edges,
+    "ring_labels": gj.ring_labels,
+    "degree_stats": gj.degree_stats,
+    "neighbor_mean": gj.neighbor_mean,
 }
 
 
