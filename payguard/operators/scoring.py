@@ -44,7 +44,7 @@ class TreeModel:
             for r in g.itertuples(index=False):
                 n = int(r.node)
                 feat[n] = r.feature if isinstance(r.feature, str) else None
-                thr[n] = 0.0 if pd.isna(r.threshold) else float(r.threshold)
+                thr[n] = np.nan if pd.isna(r.threshold) else float(r.threshold)
                 left[n] = -1 if pd.isna(r.left) else int(r.left)
                 right[n] = -1 if pd.isna(r.right) else int(r.right)
                 val[n] = 0.0 if pd.isna(r.value) else float(r.value)
@@ -75,9 +75,14 @@ class TreeModel:
         return total if total is not None else F.lit(0.0)
 
     def _node_expr(self, t, n, value_of) -> Column:
-        if t["feature"][n] is None or t["left"][n] < 0:
+        if n < 0 or n >= len(t["left"]):
+            return F.lit(0.0)
+        if t["left"][n] < 0:
             return F.lit(float(t["value"][n]))
-        cond = value_of(t["feature"][n]) <= F.lit(float(t["threshold"][n]))
+        f = t["feature"][n]
+        x = value_of(f) if f is not None else F.lit(0.0)
+        thr = t["threshold"][n]
+        cond = x <= F.lit(float(thr)) if not np.isnan(thr) else F.lit(False)
         return F.when(cond, self._node_expr(t, int(t["left"][n]), value_of)).otherwise(
             self._node_expr(t, int(t["right"][n]), value_of))
 
@@ -93,18 +98,27 @@ class TreeModel:
         col_of = {f: j for j, f in enumerate(names)}
         out = np.zeros(n)
         rows = np.arange(n)
+        zero_col = mat.shape[1]
+        mat = np.hstack([mat, np.zeros((n, 1))])
         for t in self.trees:
-            fidx = np.array([col_of.get(f, 0) if f is not None else 0 for f in t["feature"]],
-                            dtype=np.int64)
+            # A split on an absent input reads 0; a missing child ends the
+            # walk with nothing added.
+            fidx = np.array([col_of.get(f, zero_col) if f is not None else zero_col
+                             for f in t["feature"]], dtype=np.int64)
+            size = len(t["left"])
             node = np.zeros(n, dtype=np.int64)
+            alive = np.full(n, size > 0)
             while True:
-                inner = t["left"][node] >= 0
+                inner = alive & (t["left"][np.where(alive, node, 0)] >= 0)
                 if not inner.any():
                     break
-                x = mat[rows, fidx[node]]
-                nxt = np.where(x <= t["threshold"][node], t["left"][node], t["right"][node])
-                node = np.where(inner, nxt, node)
-            out += t["value"][node]
+                cur = np.where(inner, node, 0)
+                x = mat[rows, fidx[cur]]
+                nxt = np.where(x <= t["threshold"][cur], t["left"][cur], t["right"][cur])
+                ok = (nxt >= 0) & (nxt < size)
+                alive = np.where(inner, ok, alive)
+                node = np.where(inner & ok, nxt, node)
+            out += np.where(alive, t["value"][np.where(alive, node, 0)], 0.0)
         return out
 
 
