@@ -84,3 +84,24 @@ def one_hot_categories(spark: SparkSession, data_dir: str) -> DataFrame:
 def training_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return feat.build_features(common.clean_table(spark, data_dir), common.accounts(spark, data_dir),
                                common.swaps(spark, data_dir))
+
+
+def ingest_payments(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Batch ingest: conform payments to the transaction contract, write the
+    clean table partitioned by date (overwriting), write quarantined rows
+    with their broken rules, and write the counts of both; return the clean
+    table as written."""
+    from pyspark.sql import functions as F
+
+    from payguard.plans.graph_jobs import output_folder
+    out = out or output_folder(spark, "ingest")
+    clean, bad = quality.split_payments(common.payments(spark, data_dir))
+    clean.write.mode("overwrite").partitionBy("date").parquet(out + "/clean")
+    bad.write.mode("overwrite").parquet(out + "/quarantine")
+    written = spark.read.parquet(out + "/clean")
+    quarantined = spark.read.parquet(out + "/quarantine")
+    counts = written.agg(F.count(F.lit(1)).alias("valid")).crossJoin(
+        quarantined.agg(F.sum("count").alias("quarantined_rows"),
+                        F.count(F.lit(1)).alias("quarantined_distinct")))
+    counts.write.mode("overwrite").parquet(out + "/counts")
+    return written.select(*quality.PAYMENT_COLUMNS, "date")

@@ -59,6 +59,7 @@ CASES = {
     "fraud_rate_by_category": ej.fraud_rate_by_category,
     "histograms_by_class": ej.histograms_by_class,
     "temporal_folds": ej.temporal_folds,
+    "ingest_payments": pj.ingest_payments,
     "graph_vertices": gj.graph_vertices,
     "graph_edges": gj.graph_edges,
     "ring_labels": gj.ring_labels,
