@@ -13,6 +13,6 @@ walk(transaction_id, tree, node) AS (
   LEFT JOIN long l ON l.transaction_id = w.transaction_id AND l.feature = nd.feature
 )
 SELECT f.transaction_id, f.sender_account_id, f.label, s.margin, 1 / (1 + exp(-s.margin)) AS score
-FROM f JOIN (SELECT w.transaction_id, sum(nd.value) AS margin FROM walk w
+FROM f JOIN (SELECT w.transaction_id, sum(coalesce(nd.value, 0) ORDER BY w.tree) AS margin FROM walk w
              JOIN n nd ON nd.tree = w.tree AND nd.node = w.node AND nd."left" IS NULL
              GROUP BY 1) s USING (transaction_id)
