@@ -25,9 +25,8 @@ def bounds(keys: np.ndarray, shards: int) -> np.ndarray:
 def by_shard(keys: np.ndarray, shards: int) -> Iterator[tuple[int, slice]]:
     """The shards that sorted keys fall into, with their part of the keys."""
     edges = bounds(keys, shards)
-    for shard in range(shards):
-        if edges[shard] < edges[shard + 1]:
-            yield shard, slice(int(edges[shard]), int(edges[shard + 1]))
+    for shard in np.flatnonzero(np.diff(edges)).tolist():
+        yield shard, slice(int(edges[shard]), int(edges[shard + 1]))
 
 
 def arrays(table: pa.Table, column: str, kind: str) -> list[np.ndarray]:

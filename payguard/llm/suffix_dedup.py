@@ -28,8 +28,8 @@ from payguard.llm.columns import text_bytes, texts
 PIECE = 24
 CHUNK = 1 << 17
 PLACE_BITS = 18
-BATCH = 1 << 19
-BLOCK_BYTES = 8 << 20
+BATCH = 1 << 18
+BLOCK_BYTES = 4 << 20
 NO_ID = np.iinfo(np.int64).max
 
 ASKS = pa.schema([("shard", pa.int32()), ("block", pa.int32()), ("keys", pa.binary())])
