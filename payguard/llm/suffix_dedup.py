@@ -90,7 +90,9 @@ def anchor_runs(data: np.ndarray, ends: np.ndarray, length: int) -> Runs:
         if len(places):
             new = np.flatnonzero((np.diff(anchors) != 0) | (np.diff(places) != 1)) + 1
             starts = np.concatenate([[0], new])
-            parts.append((places[starts], np.diff(np.append(starts, len(places))), keys[anchors[starts]]))
+            # Anchors have small hashes: mixed once more, they spread over all shards.
+            spread = keys[anchors[starts]] * np.uint64(0x9E3779B97F4A7C15)
+            parts.append((places[starts], np.diff(np.append(starts, len(places))), spread ^ (spread >> np.uint64(31))))
     columns = [np.concatenate(c) for c in zip(*parts)] if parts else [np.zeros(0, np.int64)] * 2 + [np.zeros(0, np.uint64)]
     return Runs(*columns)
 
