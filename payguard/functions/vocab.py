@@ -63,13 +63,6 @@ CATEGORY_FEATURES = ["merchant_category_" + c for c in sorted(CATEGORIES) if c !
 # The 34 ordered model inputs.
 MODEL_FEATURES = NUMERIC_FEATURES + RAIL_FEATURES + CATEGORY_FEATURES
 
-# Features whose live distribution is compared with the training baseline.
-DRIFT_FEATURES = [
-    "time_since_sim_swap_minutes", "amount_zar", "log_amount", "velocity_1h",
-    "velocity_spike_ratio", "hour_of_day", "loadshedding_active",
-    "new_device_first_tx", "device_changed",
-]
-
 # Decision thresholds of the ensemble score.
 BLOCK_THRESHOLD = 0.7
 STEP_UP_THRESHOLD = 0.3

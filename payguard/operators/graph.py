@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from payguard.functions import vocab
 from payguard.operators.sequence import positions
+from payguard.operators.components import connected_components
 from payguard.session import materialize
 
 SENDER = "sender_account_id"
@@ -29,7 +30,8 @@ RELATIONS = {
 # Feature vector length per vertex type.
 DIMENSIONS = {"account": 2, "device": 1, "merchant": 1}
 
-SPLITS = (("train", 0.70), ("validation", 0.15))
+# Percent of each stratum; the rest is the test set.
+SPLITS = (("train", 70), ("validation", 15))
 
 
 def graph_vertices(clean: DataFrame, accounts: DataFrame) -> DataFrame:
@@ -162,8 +164,8 @@ def stratified_split(labelled: DataFrame, key: str = "account_id", seed: int = 4
     ranked = positions(rows, strata, "__hb", [F.col("__h"), F.col(key)], "__rank")
     counts = labelled.groupBy(*strata).agg(F.count(F.lit(1)).alias("__n"))
     j = ranked.join(counts, strata)
-    train = F.floor(F.col("__n") * SPLITS[0][1])
-    val = F.floor(F.col("__n") * SPLITS[1][1])
+    train = F.floor(F.col("__n") * SPLITS[0][1] / 100)
+    val = F.floor(F.col("__n") * SPLITS[1][1] / 100)
     split = (F.when(F.col("__rank") <= train, F.lit("train"))
              .when(F.col("__rank") <= train + val, F.lit("validation"))
              .otherwise(F.lit("test")))
@@ -188,22 +190,6 @@ def bank_shards(accounts: DataFrame, labels: DataFrame, seed: int = 42) -> DataF
         "account_id", "shard", "label", "split")
 
 
-def shard_edges(edges: DataFrame, shards: DataFrame) -> DataFrame:
-    """Edges kept by a shard: those whose account endpoints are all in it."""
-    sh = shards.select("account_id", "shard")
-    e = _typed(edges)
-    s_acc = sh.select(F.col("account_id").alias("__sa"), F.col("shard").alias("__ss"))
-    d_acc = sh.select(F.col("account_id").alias("__da"), F.col("shard").alias("__ds"))
-    j = (e.join(s_acc, (e["__types.s"] == "account") & (e["src"] == s_acc["__sa"]), "left")
-         .join(d_acc, (e["__types.d"] == "account") & (e["dst"] == d_acc["__da"]), "left"))
-    shard = F.coalesce("__ss", "__ds")
-    ok = (shard.isNotNull()
-          & ((e["__types.s"] != "account") | F.col("__ss").isNotNull())
-          & ((e["__types.d"] != "account") | F.col("__ds").isNotNull())
-          & F.coalesce(F.col("__ss") == F.col("__ds"), F.lit(True)))
-    return j.where(ok).select(shard.alias("shard"), "relation", "src", "dst", "weight")
-
-
 def graph_summary(vertices: DataFrame, edges: DataFrame, split: DataFrame) -> DataFrame:
     """Vertices per type, edge rows and weight per relation, and accounts
     and fraud share per split, as (kind, name, count, weight, fraud_share)."""
@@ -222,17 +208,12 @@ def graph_summary(vertices: DataFrame, edges: DataFrame, split: DataFrame) -> Da
                                   F.lit(None).cast("long").alias("weight"), "fraud_share")))
 
 
-def device_components(clean: DataFrame, max_accounts_per_device: int = 50,
-                      max_rounds: int = 64) -> DataFrame:
-    """(account_id, device, component) over the account-device graph.
+def device_components(clean: DataFrame, max_accounts_per_device: int = 50) -> DataFrame:
+    """(account_id, device, comp) over the account-device graph; comp is the
+    smallest account id of the component.
 
     Devices used by more than `max_accounts_per_device` accounts (shared
-    terminals) are left out. Components are found by alternating min-label
-    propagation: each device takes the smallest label of its accounts, each
-    account the smallest label of its devices, until nothing changes. Each
-    round is a pair of aggregates over the pair table, and the labels of
-    each round are written to the shared checkpoint folder so the lineage
-    stays one round long.
+    terminals) are left out.
     """
     pairs = (clean.where(F.col("sender_device_id").isNotNull())
              .select(F.col(SENDER).alias("account_id"), F.col("sender_device_id").alias("device"))
@@ -240,19 +221,11 @@ def device_components(clean: DataFrame, max_accounts_per_device: int = 50,
     busy = pairs.groupBy("device").agg(F.count(F.lit(1)).alias("n")).where(
         F.col("n") > max_accounts_per_device)
     pairs = materialize(pairs.join(busy, "device", "left_anti"))
-    label = pairs.select("account_id").distinct().withColumn("comp", F.col("account_id"))
-    for i in range(max_rounds):
-        dev = (pairs.join(label, "account_id").groupBy("device")
-               .agg(F.min("comp").alias("dcomp")))
-        new = (pairs.join(dev, "device").groupBy("account_id")
-               .agg(F.min("dcomp").alias("comp")))
-        new = materialize(new)
-        changed = new.join(label.withColumnRenamed("comp", "old"), "account_id").where(
-            F.col("comp") != F.col("old")).limit(1).count()
-        label = new
-        if changed == 0:
-            break
-    return pairs.join(label, "account_id")
+    # The first letter keeps accounts apart from devices, and smaller than them.
+    node = F.concat(F.lit("a"), "account_id")
+    found = connected_components(pairs.select(node.alias("a"), F.concat(F.lit("d"), "device").alias("b")))
+    return pairs.join(found, node == F.col("node")).select(
+        "account_id", "device", F.expr("substring(component, 2)").alias("comp"))
 
 
 def shared_device_rings(clean: DataFrame, max_accounts_per_device: int = 50) -> DataFrame:

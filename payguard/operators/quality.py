@@ -96,12 +96,14 @@ def quarantine_payments(payments: DataFrame) -> DataFrame:
 
 
 def split_payments(payments: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(clean, quarantined) from one judged pass over the input."""
+    """(clean, quarantined) of the input. Every row is in one of them: a valid
+    row that an earlier one with its id replaces is quarantined as superseded."""
     j = _judged(payments)
     clean = conform_payments(j.where(F.col("outcome") == "kept"))
     reasons = F.when(F.col("outcome") == "ambiguous", F.array(F.lit("ambiguous_id"))) \
+        .when(F.col("outcome") == "superseded", F.array(F.lit("superseded"))) \
         .otherwise(F.col("reasons"))
-    bad = j.where(F.col("outcome").isin("bad", "ambiguous")).select(
+    bad = j.where(F.col("outcome") != "kept").select(
         *PAYMENT_COLUMNS, reasons.alias("reasons"), "count")
     return clean, bad
 
@@ -248,7 +250,7 @@ def check_dataset(payments: DataFrame, accounts: DataFrame) -> DataFrame:
 
 def profile_dataset(clean: DataFrame) -> DataFrame:
     """Profile of clean payments as long (section, name, value) rows:
-    counts, fraud rate, rail shares, top-10 category shares, amount
+    counts, fraud rate, rail and category shares, amount
     statistics and fraud-type counts."""
     base = clean.withColumn("amount", F.col("amount_zar").cast("double"))
     total = base.agg(
@@ -279,10 +281,7 @@ def profile_dataset(clean: DataFrame) -> DataFrame:
     rails = (base.groupBy("payment_rail").count().crossJoin(n)
              .select(F.lit("rail_share").alias("section"), F.col("payment_rail").alias("name"),
                      (F.col("count") / F.col("rows")).alias("value")))
-    w = Window.orderBy(F.desc("count"), F.asc("merchant_category"))
-    cats = (base.groupBy("merchant_category").count()
-            .withColumn("rk", F.row_number().over(w)).where(F.col("rk") <= 10)
-            .crossJoin(n)
+    cats = (base.groupBy("merchant_category").count().crossJoin(n)
             .select(F.lit("category_share").alias("section"),
                     F.col("merchant_category").alias("name"),
                     (F.col("count") / F.col("rows")).alias("value")))

@@ -26,13 +26,10 @@ def materialize(df: DataFrame) -> DataFrame:
     """Write `df` to the shared checkpoint folder and read it back, cutting
     its lineage, so a plan that reads it along several branches computes it
     once and a lost executor does not force a recomputation from the raw
-    tables. Without a configured folder the plan is returned unchanged."""
+    tables. A session without a configured folder is an error."""
     spark = df.sparkSession
-    path = shared_checkpoint_dir(spark)
-    if not path:
-        return df
     if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(path)
+        checkpoint_dir(spark)
     return df.checkpoint(eager=True)
 
 

@@ -76,8 +76,10 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
     Optional tables (SIM swaps, outage schedules) that are missing come back
     as typed empty frames, so a deployment without them scores as if no
-    swap or outage ever happened.
+    swap or outage ever happened. Hours, dates and months are those of UTC,
+    so reading a table puts the session in that time zone.
     """
+    spark.conf.set("spark.sql.session.timeZone", "UTC")
     path = table_path(data_dir, name)
     if name in OPTIONAL_SCHEMAS and not _exists(spark, path):
         return spark.createDataFrame([], OPTIONAL_SCHEMAS[name])
