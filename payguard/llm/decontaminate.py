@@ -24,7 +24,7 @@ from payguard.llm.columns import LOWER_ASCII, picked, text_bytes, texts
 WORD_BYTES = bytes(c if 48 <= c <= 57 or 97 <= c <= 122 or c >= 128 else 32 for c in LOWER_ASCII)
 SHIFT_BITS = 18
 BLOCK = 3
-LANE = 256
+LANE = 64
 CHUNK_BYTES = 1 << 20
 BASE = 0x9E3779B97F4A7C15
 INVERSE = pow(BASE, -1, 1 << 64)
@@ -32,7 +32,9 @@ FOUND = "struct<n_words:bigint,spans:array<int>,items:array<string>>"
 
 
 def _powers(base: int, n: int) -> np.ndarray:
-    return np.cumprod(np.concatenate([[1], np.full(n, base, np.uint64)]).astype(np.uint64))
+    factors = np.full(n + 1, base, np.uint64)
+    factors[0] = 1
+    return np.cumprod(factors)
 
 
 POWERS = _powers(BASE, 2 * CHUNK_BYTES)
@@ -44,10 +46,18 @@ def words_of(text: bytes) -> list[bytes]:
 
 
 def _codes(buffer: bytes, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """A 64-bit code per word that depends on its bytes alone."""
-    values = np.frombuffer(buffer, np.uint8).astype(np.uint64)
-    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(values * POWERS[:len(values)])])
-    codes = (sums[ends] - sums[starts]) * INVERSE_POWERS[starts]
+    """A 64-bit code per word that depends on its bytes alone. Of a word longer
+    than a chunk the first bytes count; the comparison later sees all."""
+    data, codes, first = np.frombuffer(buffer, np.uint8), np.empty(len(starts), np.uint64), 0
+    ends = np.minimum(ends, starts + CHUNK_BYTES)
+    while first < len(starts):
+        base = starts[first]
+        last = int(np.searchsorted(ends, base + 2 * CHUNK_BYTES, side="right"))
+        values = data[base:ends[last - 1]].astype(np.uint64)
+        sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(values * POWERS[:len(values)])])
+        a, b = starts[first:last] - base, ends[first:last] - base
+        codes[first:last] = (sums[b] - sums[a]) * INVERSE_POWERS[a]
+        first = last
     return codes ^ (codes >> np.uint64(29))
 
 
