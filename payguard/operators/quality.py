@@ -148,6 +148,18 @@ def normalize_phones(accounts: DataFrame) -> DataFrame:
         full_match(norm, r"\+27[6-8][0-9]{8}").alias("strict_valid"))
 
 
+def phone_accounts(accounts: DataFrame, swaps: DataFrame) -> DataFrame:
+    """Per phone number in international form, the accounts registered on it,
+    and how often and when last its SIM was swapped."""
+    held = accounts.select(normalize_phone(F.col("registration_phone")).alias("phone"), "account_id").groupBy(
+        "phone").agg(F.array_sort(F.collect_set("account_id")).alias("accounts"))
+    swapped = swaps.select(normalize_phone(F.col("phone_number")).alias("phone"), "swap_timestamp").groupBy(
+        "phone").agg(F.count("*").alias("swaps"), F.max("swap_timestamp").alias("last_swap"))
+    return held.where("phone is not null").join(swapped, "phone", "left").select(
+        "phone", "accounts", F.size("accounts").cast("long").alias("n_accounts"),
+        F.coalesce("swaps", F.lit(0)).cast("long").alias("swaps"), "last_swap")
+
+
 def luhn_ok(digits: Column) -> Column:
     """Luhn checksum of a digit string is zero (every second digit from the
     right doubled, minus 9 above 9)."""

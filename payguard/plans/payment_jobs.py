@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from payguard.operators import features as feat
 from payguard.operators import quality
 from payguard.plans import common
+from payguard.session import written
 
 
 def quarantine_payments(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,8 +83,13 @@ def one_hot_categories(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def training_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    return feat.build_features(common.clean_table(spark, data_dir), common.accounts(spark, data_dir),
-                               common.swaps(spark, data_dir))
+    """Batch job: write the feature table with labels and return it."""
+    return written(feat.build_features(common.clean_table(spark, data_dir), common.accounts(spark, data_dir),
+                                       common.swaps(spark, data_dir)), "features")
+
+
+def phone_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.phone_accounts(common.accounts(spark, data_dir), common.swaps(spark, data_dir))
 
 
 def ingest_payments(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:

@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from payguard.functions import vocab
 from payguard.operators import features as feat
-from payguard.operators import scoring
-from payguard.plans import common
+from payguard.operators import scoring, serving
+from payguard.plans import common, monitor_jobs
+from payguard.session import written
 
 
 def model(spark: SparkSession, data_dir: str) -> scoring.TreeModel:
@@ -45,9 +45,18 @@ def score_trees(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def decisions_by_rail(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which payments are blocked or challenged, and how many per rail."""
-    s = scored_payments(spark, data_dir)
-    return s.groupBy("payment_rail", "decision").agg(F.count(F.lit(1)).alias("payments"))
+    """How many payments of each rail are blocked or challenged, zeros included."""
+    rails = scored_payments(spark, data_dir).groupBy("payment_rail").agg(
+        *[F.count_if(F.col("decision") == d).alias(d) for d in ("BLOCK", "STEP_UP")])
+    return rails.unpivot("payment_rail", ["BLOCK", "STEP_UP"], "decision", "payments")
+
+
+def serving_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The model inputs of each payment event in the message log, as live scoring sees them."""
+    events = monitor_jobs.decoded_payments(spark, data_dir)
+    if "loadshedding_stage" not in events.columns:
+        events = events.withColumn("loadshedding_stage", F.lit(None).cast("int"))
+    return serving.serving_features(events, common.snapshots(spark, data_dir))
 
 
 def nonzero_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,14 +72,9 @@ def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def score_payments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Decisions for every clean payment (alerts are `build_alerts` of it)."""
-    return scored_payments(spark, data_dir).select(
-        feat.TID, "sender_account_id", "timestamp", "payment_rail", "tree_score",
-        "graph_score", "ensemble_score", "decision")
-
-
-def alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return scoring.build_alerts(scored_payments(spark, data_dir))
-
-
-__all__ = ["vocab"]
+    """Batch job: write the decision on every clean payment and an alert for
+    each blocked one; return the decisions as written."""
+    scored = written(scored_payments(spark, data_dir), "decisions")
+    written(scoring.build_alerts(scored), "alerts")
+    return scored.select(feat.TID, "sender_account_id", "timestamp", "payment_rail", "tree_score",
+                         "graph_score", "ensemble_score", "decision")

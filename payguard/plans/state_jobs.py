@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from payguard.operators import intervals, velocity
 from payguard.plans import common
-from payguard.sources.tables import write_table
+from payguard.session import written
 
 
 def prior_velocity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,15 +36,9 @@ def lookup_account_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def enrich_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
-    return velocity.enrich_transactions(common.clean_table(spark, data_dir),
-                                        common.snapshots(spark, data_dir))
-
-
-def write_enriched(spark: SparkSession, data_dir: str, out_path: str) -> None:
-    """Batch job: write the enriched payments table, partitioned by date."""
-    from pyspark.sql import functions as F
-    df = enrich_transactions(spark, data_dir).withColumn("date", F.to_date("timestamp"))
-    write_table(df, out_path, partition_by=["date"])
+    """Batch job: write the enriched payments, by date, and return the table."""
+    rows = velocity.enrich_transactions(common.clean_table(spark, data_dir), common.snapshots(spark, data_dir))
+    return written(rows.withColumn("date", F.to_date("timestamp")), "enriched", ["date"]).drop("date")
 
 
 def limit_breaches(spark: SparkSession, data_dir: str) -> DataFrame:

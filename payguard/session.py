@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job expects: UTC instants, adaptive execution with skew
@@ -39,6 +41,14 @@ def shared_checkpoint_dir(spark: SparkSession) -> str | None:
     return path or spark.sparkContext.getCheckpointDir()
 
 
+def written(df: DataFrame, name: str, partition_by: list[str] | None = None) -> DataFrame:
+    """Write a job's result as a new table in the shared folder and return the
+    table as it was written."""
+    path = f"{checkpoint_dir(df.sparkSession).rstrip('/')}/{name}/{uuid.uuid4().hex}"
+    df.write.partitionBy(*partition_by or []).parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared checkpoint folder the cluster names in spark.checkpoint.dir.
 
