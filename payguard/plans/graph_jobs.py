@@ -76,6 +76,10 @@ def coordinated_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     return patterns.coordinated_activity(clean, graph.shared_device_rings(clean))
 
 
+def seeding_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    return patterns.seeding_runs(common.clean_table(spark, data_dir))
+
+
 def circular_transfers(spark: SparkSession, data_dir: str) -> DataFrame:
     return patterns.circular_transfers(common.clean_table(spark, data_dir))
 

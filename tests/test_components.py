@@ -1,11 +1,12 @@
 """Components, rings, runs and splits on small made-up graphs and payments."""
 
 import datetime as dt
+import random
 
 from payguard.operators.analysis import histograms_by_class
 from payguard.operators.components import connected_components
 from payguard.operators.graph import shared_device_rings, stratified_split
-from payguard.operators.patterns import coordinated_activity
+from payguard.operators.patterns import coordinated_activity, seeding_runs
 from payguard.operators.quality import split_payments
 
 T0 = dt.datetime(2024, 9, 1, 8, 0, 0)
@@ -56,3 +57,24 @@ def test_every_payment_is_clean_or_quarantined(spark, sf001):
     kept = clean.select("transaction_id", "timestamp").union(bad.select("transaction_id", "timestamp"))
     assert clean.count() + bad.count() == payments.distinct().count()
     assert payments.select("transaction_id", "timestamp").subtract(kept).count() == 0
+
+
+def test_seeding_runs_match_a_plain_loop(spark):
+    chosen, span = random.Random(5), dt.timedelta(hours=2)
+    rows = [(f"t{i}", chosen.choice("pq"), chosen.choice("vwxyz"), "EFT", float(chosen.choice([40, 50, 60, 500])),
+             T0 + dt.timedelta(minutes=chosen.randrange(0, 20000, 10))) for i in range(500)]
+    want = []
+    for sender in "pq":
+        own = sorted((at, to, paid) for _, s, to, _, paid, at in rows if s == sender and 50 <= paid <= 500)
+        starts = sorted({at for at, _, _ in own if len({to for t, to, _ in own if at <= t <= at + span}) >= 3})
+        runs = []
+        for at in starts:
+            if runs and at - runs[-1][1] <= span:
+                runs[-1][1] = at
+            else:
+                runs.append([at, at])
+        for first, last in runs:
+            held = [x for x in own if first <= x[0] <= last + span]
+            want.append((sender, first, last, len(held), len({to for _, to, _ in held}), sum(p for _, _, p in held)))
+    got = [(*tuple(r)[:5], float(r.total)) for r in seeding_runs(spark.createDataFrame(rows, PAYMENT)).collect()]
+    assert sorted(got) == sorted(want) and len(want) > 5
