@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from payguard.operators import features as feat
 from payguard.operators import scoring, serving
-from payguard.plans import common, monitor_jobs
+from payguard.plans import common
 from payguard.session import written
+from payguard.sources.messages import payment_events
 
 
 def model(spark: SparkSession, data_dir: str) -> scoring.TreeModel:
@@ -53,9 +54,7 @@ def decisions_by_rail(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def serving_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The model inputs of each payment event in the message log, as live scoring sees them."""
-    events = monitor_jobs.decoded_payments(spark, data_dir)
-    if "loadshedding_stage" not in events.columns:
-        events = events.withColumn("loadshedding_stage", F.lit(None).cast("int"))
+    events = payment_events(common.messages(spark, data_dir))
     return serving.serving_features(events, common.snapshots(spark, data_dir))
 
 

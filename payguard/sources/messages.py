@@ -148,6 +148,18 @@ def decode_payments(messages: DataFrame) -> DataFrame:
     return first_by_offset(conform_decoded(c))
 
 
+def payment_events(messages: DataFrame) -> DataFrame:
+    """Valid payment events, once per transaction id, with what the device
+    reported about SIM swaps and power cuts at the time."""
+    reported = classify(messages).where(F.col("status") == "payment").withColumns({
+        "sim_swap_timestamp": F.col("env.payload.sim_swap_timestamp").try_cast("timestamp"),
+        "loadshedding_stage": F.col("env.payload.loadshedding_stage").try_cast("int")})
+    return first_by_offset(reported.select(
+        "transaction_id", "timestamp", "sender_account_id", to_cents(F.col("amount_zar")).alias("amount_zar"),
+        "payment_rail", F.coalesce("merchant_category", F.lit("unknown")).alias("merchant_category"),
+        "sim_swap_timestamp", "loadshedding_active", "loadshedding_stage", "partition", "offset"))
+
+
 def quarantine_messages(messages: DataFrame) -> DataFrame:
     """Messages that are not usable events, with a reason."""
     c = classify(messages).where(F.col("status").isin("malformed", "bad_version",

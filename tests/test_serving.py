@@ -42,3 +42,10 @@ def test_published_events_are_the_clean_payments(spark, sf001):
 def test_rails_report_blocked_and_challenged_payments(spark, sf001):
     rows = scoring_jobs.decisions_by_rail(spark, sf001).collect()
     assert {r.decision for r in rows} == {"BLOCK", "STEP_UP"} and all(r.payments >= 0 for r in rows)
+
+
+def test_every_payment_event_gets_its_inputs(spark, sf001):
+    rows = scoring_jobs.serving_features(spark, sf001)
+    events = monitor_jobs.decoded_payments(spark, sf001)
+    assert rows.count() == events.count() > 0
+    assert rows.where("time_since_sim_swap_minutes < 0 or velocity_1h is null").count() == 0
