@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from payguard.operators import intervals, velocity
+from payguard.operators import intervals, profiles, velocity
 from payguard.plans import common
 from payguard.session import written
 
@@ -57,3 +57,8 @@ def nearest_outage(spark: SparkSession, data_dir: str) -> DataFrame:
 def outage_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return intervals.outage_features(common.clean_table(spark, data_dir),
                                      common.outages(spark, data_dir))
+
+
+def account_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profiles.account_profile(common.clean_table(spark, data_dir), common.accounts(spark, data_dir),
+                                    common.swaps(spark, data_dir))
