@@ -41,13 +41,13 @@ def _device_flags(past: DataFrame, day_ago) -> DataFrame:
 
 
 def account_profile(clean: DataFrame, accounts: DataFrame, swaps: DataFrame, as_of: str = "2024-12-31T00:00:00Z",
-                    risk_provinces: tuple[str, ...] = ("GP",)) -> DataFrame:
+                    risk_provinces: tuple[str, ...] = ()) -> DataFrame:
     """One record per account: activity up to `as_of`, what it usually does
     over 30 days, its latest SIM activation and its risk flags.
 
     Averages are null for an account without payments in those 30 days. A SIM
     swap is reported for 30 days; earlier fraud is counted by confirmed fraud
-    payments.
+    payments. Which provinces carry a high risk is the caller's judgement.
     """
     at = F.lit(as_of).cast("timestamp")
     t = F.col("timestamp")

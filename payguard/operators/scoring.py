@@ -11,6 +11,8 @@ over Arrow batches instead.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -89,6 +91,10 @@ class TreeModel:
     # ------------------------------------------------------------ numpy
     def margins(self, X: pd.DataFrame) -> np.ndarray:
         """Summed leaf values for a batch of rows (missing inputs are 0)."""
+        return sum(self.tree_values(X), np.zeros(len(X)))
+
+    def tree_values(self, X: pd.DataFrame) -> Iterator[np.ndarray]:
+        """Tree by tree, the value of the leaf that each row reaches."""
         n = len(X)
         names = self.features()
         mat = np.zeros((n, max(len(names), 1)))
@@ -96,7 +102,6 @@ class TreeModel:
             if f in X:
                 mat[:, j] = X[f].astype(float).fillna(0.0).to_numpy()
         col_of = {f: j for j, f in enumerate(names)}
-        out = np.zeros(n)
         rows = np.arange(n)
         zero_col = mat.shape[1]
         mat = np.hstack([mat, np.zeros((n, 1))])
@@ -118,8 +123,7 @@ class TreeModel:
                 ok = (nxt >= 0) & (nxt < size)
                 alive = np.where(inner, ok, alive)
                 node = np.where(inner & ok, nxt, node)
-            out += np.where(alive, t["value"][np.where(alive, node, 0)], 0.0)
-        return out
+            yield np.where(alive, t["value"][np.where(alive, node, 0)], 0.0)
 
 
 def score_trees(features: DataFrame, model: TreeModel, keep: list[str] | None = None,
