@@ -13,6 +13,7 @@ from __future__ import annotations
 import os
 import re
 import struct
+from functools import lru_cache
 
 import numpy as np
 
@@ -62,6 +63,7 @@ class WordEncoder:
         self.letters = ByteLetters()
         self.remembered = remembered
         self.ids: dict[str, bytes] = {}
+        self.marks = lru_cache(4096)(self._merged)
         probed = b"".join(map(self._plain, re.findall("[ \n]?[^ \n]+", PROBE)))
         self.shortcut = probed == self._full(PROBE)
 
@@ -78,12 +80,15 @@ class WordEncoder:
             return self._full(word)
         space, letters, marks = found.groups()
         if self.folds:  # white space is dropped, letters are lower-cased
-            pieces = (letters.lower(), marks)
+            pieces = (letters.lower(),)
         elif space == " ":  # a space belongs to what follows it
-            pieces = (" " + letters, marks) if letters or not marks else (" " + marks,)
+            if marks and not letters:
+                return self._merged(word)
+            pieces = (" " + letters,)
         else:
-            pieces = (space, letters, marks)
-        return b"".join(self._merged(p) for p in pieces if p)
+            pieces = (space, letters)
+        ids = b"".join([self._merged(p) for p in pieces if p])
+        return ids + self.marks(marks) if marks else ids
 
     def _words(self, text: str) -> list[str]:
         if not self.shortcut or UNUSUAL.search(text) or any(run in text for run in SPACE_RUNS):
