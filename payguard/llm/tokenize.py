@@ -79,15 +79,15 @@ class WordEncoder:
         if not found:
             return self._full(word)
         space, letters, marks = found.groups()
-        if self.folds:  # white space is dropped, letters are lower-cased
-            pieces = (letters.lower(),)
-        elif space == " ":  # a space belongs to what follows it
-            if marks and not letters:
-                return self._merged(word)
-            pieces = (" " + letters,)
-        else:
-            pieces = (space, letters)
-        ids = b"".join([self._merged(p) for p in pieces if p])
+        if not letters and marks and space == " " and not self.folds:
+            return self._merged(word)  # a space belongs to what follows it
+        ids = self.ids.get(word[:-len(marks)]) if marks and letters else None
+        if ids is None:
+            if self.folds:  # white space is dropped, letters are lower-cased
+                pieces = (letters.lower(),)
+            else:
+                pieces = (" " + letters,) if space == " " else (space, letters)
+            ids = b"".join([self._merged(p) for p in pieces if p])
         return ids + self.marks(marks) if marks else ids
 
     def _words(self, text: str) -> list[str]:
