@@ -1,7 +1,7 @@
 """Document quality by counts and by how far a text's make-up is from its language.
 
-Over the whole corpus, each language gets two reference histograms: the shares
-of character classes, and the shares of its common words. A document is
+Over the distinct texts of the corpus, each language gets two reference histograms:
+the shares of character classes, and the shares of its common words. A document is
 rejected when the Jensen-Shannon distance between one of its own histograms
 and the reference is above a threshold. Short texts have ragged histograms, so
 each comparison has a least length below which it does not speak.
@@ -12,9 +12,11 @@ from __future__ import annotations
 from collections import Counter, defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -71,37 +73,54 @@ def distance(counts: np.ndarray, reference: np.ndarray) -> float:
     return float(np.sqrt(max(0.0, sum(gap) / 2)))
 
 
-def _tallies(words_of_interest: dict[str, set[bytes]] | None, share: float):
-    """Per language, (word, count) of a task's texts: without words of interest,
-    those whose share is at least `share` in this task; a word with that share
-    in the corpus has it in some task, so none is missed. The empty word has
-    the count of all words and the classes of characters have numbers."""
+def _unseen(batches: Iterator[pa.RecordBatch]) -> Iterator[list[tuple[str, bytes, int]]]:
+    """Per batch, language, text and hash of the texts that come up for the first time in their language."""
+    seen: set[bytes] = set()
+    for batch in batches:
+        fresh = []
+        for lang, text in zip(batch["lang"].to_pylist(), texts(batch["text"])):
+            mark = xxhash.xxh3_128_digest(lang.encode() + b" " + text)
+            if mark not in seen:
+                seen.add(mark)
+                fresh.append((lang, text, int.from_bytes(mark[:8], "little", signed=True)))
+        yield fresh
+
+
+def _without_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A task's texts, each once: of a group of many copies one a task is left."""
+    for fresh in _unseen(batches):
+        columns = [*zip(*fresh)] or [()] * 3
+        yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, (pa.string(), pa.binary(), pa.int64()))],
+                                         ["lang", "text", "mark"])
+
+
+def _tallies(share: float):
+    """Per language, (word, count) of a task's texts, each counted once. Words
+    whose share is at least `share` in this task are marked as likely; a word
+    with that share in the corpus has it in some task, so none is missed. The
+    empty word has the count of all words and the classes of characters have
+    numbers."""
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words: dict[str, Counter] = defaultdict(Counter)
         classes: dict[str, np.ndarray] = defaultdict(lambda: np.zeros(CLASSES, np.int64))
-        totals: Counter = Counter()
-        for batch in batches:
-            for lang, text in zip(batch["lang"].to_pylist(), texts(batch["text"])):
-                found = text.translate(LOWER_ASCII).split()
-                totals[lang] += len(found)
-                if words_of_interest is None:
-                    words[lang].update(found)
-                else:
-                    wanted = words_of_interest.get(lang, set())
-                    words[lang].update([w for w in found if w in wanted])
-                    classes[lang] += char_classes(text)
-        rows = []
-        for lang, counts in words.items():
-            least = share * totals[lang] if words_of_interest is None else 0
-            rows += [(lang, w, 0, n) for w, n in counts.items() if n >= least]
-            rows += [(lang, b"", 0, totals[lang])]
-            rows += [(lang, b"", 1 + i, int(n)) for i, n in enumerate(classes[lang])]
-        for start in range(0, len(rows), 10_000):
+        for fresh in _unseen(batches):
+            for lang, text, _ in fresh:
+                words[lang].update(text.translate(LOWER_ASCII).split())
+                classes[lang] += char_classes(text)
+
+        def rows() -> Iterator[tuple[str, bytes, int, int, bool]]:
+            for lang, counts in words.items():
+                total = counts.total()
+                yield lang, b"", 0, total, True
+                yield from ((lang, b"", 1 + i, int(n), True) for i, n in enumerate(classes[lang]))
+                yield from ((lang, word, 0, n, n >= share * total) for word, n in counts.items())
+
+        found = rows()
+        while part := [*islice(found, 10_000)]:
             yield pa.RecordBatch.from_arrays(
-                [pa.array(c, t) for c, t in zip(zip(*rows[start:start + 10_000]),
-                                                (pa.string(), pa.binary(), pa.int32(), pa.int64()))],
-                ["lang", "word", "kind", "n"])
+                [pa.array(c, t) for c, t in zip(zip(*part), (pa.string(), pa.binary(), pa.int32(), pa.int64(), pa.bool_()))],
+                ["lang", "word", "kind", "n", "likely"])
 
     return tally
 
@@ -113,28 +132,26 @@ def language_references(docs: DataFrame, rules: Rules = Rules(),
                         text_column: str = "text", lang_column: str = "lang") -> dict[str, Reference]:
     """Per language, over all documents: shares of character classes, the
     common words' places, and their shares with that of all other words last.
+    Each distinct text counts once, so a text with many copies does not become
+    what its language is measured by.
 
     A language has at most 1 / `common_share` common words, so the references
     stay small at any size of the corpus.
     """
     rows = picked(docs, lang=lang_column, text=text_column).withColumn("lang", language_of(F.col("lang")))
-    schema = "lang string, word binary, kind int, n long"
-    candidates: dict[str, set[bytes]] = defaultdict(set)
-    likely = rows.mapInArrow(_tallies(None, rules.common_share), schema).filter("word != X''")
-    for lang, word in likely.select("lang", "word").distinct().collect():
-        candidates[lang].add(bytes(word))
-    counted = rows.mapInArrow(_tallies(dict(candidates), 0), schema)
-    counted = counted.groupBy("lang", "word", "kind").agg(F.sum("n").alias("n"))
-    total = F.sum(F.when((F.col("word") == F.lit(b"")) & (F.col("kind") == 0), F.col("n")))
-    totals = counted.groupBy("lang").agg(total.alias("total"))
-    common = counted.join(totals, "lang").filter(
-        (F.col("word") == F.lit(b"")) | (F.col("n") >= rules.common_share * F.col("total")))
+    distinct = rows.mapInArrow(_without_copies, "lang string, text binary, mark long").repartition("mark")
+    counted = distinct.mapInArrow(_tallies(rules.common_share),
+                                  "lang string, word binary, kind int, n long, likely boolean")
+    # Few words are likely, so few counts are exchanged; both branches read one exchange of the texts.
+    likely = F.broadcast(counted.filter("likely").select("lang", "word").distinct())
+    sums = counted.join(likely, ["lang", "word"], "left_semi").groupBy("lang", "word", "kind").agg(F.sum("n").alias("n"))
     found: dict[str, dict] = defaultdict(dict)
-    for lang, word, kind, n in common.select("lang", "word", "kind", "n").collect():
+    for lang, word, kind, n in sums.collect():
         found[lang][bytes(word), kind] = n
     references = {}
     for lang, counts in found.items():
-        words = sorted(w for w, kind in counts if w)
+        least = rules.common_share * counts[b"", 0]
+        words = sorted(w for (w, _), n in counts.items() if w and n >= least)
         classes = np.array([counts.get((b"", 1 + i), 0) for i in range(CLASSES)], float)
         shares = np.array([counts[w, 0] for w in words] + [0], float)
         shares[-1] = counts[b"", 0] - shares.sum()

@@ -117,6 +117,19 @@ def test_quality_counts_and_verdicts(spark):
     assert all(verdicts[i] for i in range(12, 32)) and not verdicts[32] and not verdicts[0]
 
 
+def test_copies_of_one_text_do_not_set_the_standard(spark):
+    # Made up for the test: a long text of other words, in a third of the rows.
+    bad = " ".join(f"{chr(97 + i * i % 23)}{chr(97 + i % 19)}q{i % 90}" for i in range(1500))
+    clean = [(i, prose(200 + i, 300), "en") for i in range(80)]
+    docs = spark.createDataFrame(clean + [(i, bad, "en") for i in range(80, 120)], "doc_id long, text string, lang string")
+    docs = docs.repartition(6)
+    references = quality.language_references(docs)
+    once = quality.language_references(docs.dropDuplicates(["text"]))
+    assert references["en"][1] == once["en"][1] and (references["en"][2] == once["en"][2]).all()
+    kept = docs.filter(quality.quality(docs, references)["kept"]).select("doc_id").collect()
+    assert {r.doc_id for r in kept} == {*range(80)}
+
+
 def test_quality_without_rows_or_language(spark):
     docs = documents(spark)
     assert quality.language_references(docs.limit(0)) == {}
