@@ -35,6 +35,10 @@ BLOCKS = frozenset(
     "thead tr ul".split())
 # Elements whose content is never text of the page.
 UNSEEN = frozenset("head script style template noscript iframe object svg math textarea select button title".split())
+# Elements whose content is plain text up to their end tag, whatever looks like a tag in it.
+RAW_ENDS = {t: re.compile(rf"</{t}(?=[\s/>])[^>]*>", re.I) for t in "script style noscript iframe textarea title".split()}
+# Where such an element ends that has no end tag.
+BODY_START = re.compile(r"(?=</head\s*>|<body[\s>])", re.I)
 # An open element that the start of another of the same group ends.
 SIBLINGS = {t: g for g in (("li",), ("dt", "dd"), ("tr",), ("td", "th")) for t in g}
 HOLDERS = frozenset("ul ol menu dl table tbody thead tfoot body".split())
@@ -96,18 +100,27 @@ def read_page(html: str) -> Page:
             page.nodes[stack[-1]].size += len(found)
             page.blocks.append((stack[-1], found))
 
-    for match in MARKUP.finditer(html):
+    match = MARKUP.search(html)
+    while match:
         closes, tag, attributes = match[1], (match[2] or "").lower(), match[3]
+        start, after = match.span()
+        raw = tag in RAW_ENDS and not closes and not attributes.endswith("/")
+        if raw:
+            end = RAW_ENDS[tag].search(html, after) or BODY_START.search(html, after)
+            after = end.end() if end else len(html)
+        match = MARKUP.search(html, after)
         if unseen:
             if closes and tag == unseen:
-                unseen, at = None, match.end()
+                unseen, at = None, after
             elif unseen == "head" and tag == "body":
                 unseen = None
             else:
                 continue
         else:
-            text(html[at:match.start()])
-        at = match.end()
+            text(html[at:start])
+        at = after
+        if raw:
+            continue
         if tag in UNSEEN:
             unseen = None if closes or attributes.endswith("/") else tag
         elif tag == "a":

@@ -109,6 +109,13 @@ def test_main_text_leaves_out_what_surrounds_it(spark):
     assert got == {1: "A & B\n\nFirst one.\n\nSecond <p>", 2: "", 3: "", 4: "", 5: ""}
 
 
+def test_text_after_a_script_with_a_comparison_stays():
+    article = "<article><p>A lamp stood by the river all winter, and nobody knew who lit it.</p></article>"
+    for script in ("<script>for(i=0;i<n;i++)f(i)</script>", "<SCRIPT>a='<!--'</SCRIPT >", "<style>a:after{content:'<b'}</style>"):
+        for page in (f"<body>{script}{article}", f"<head>{script}</head><body>{article}"):
+            assert [text for _, text in pages.read_page(page).blocks] == [article[12:-14]]
+
+
 def test_page_model_finds_labels_of_pages_it_did_not_see():
     known = pages.labelled_pages()
     right = total = 0
