@@ -33,8 +33,9 @@ BLOCKS = frozenset(
     "address article aside blockquote body dd details dialog div dl dt fieldset figcaption figure footer form "
     "h1 h2 h3 h4 h5 h6 header hr html legend li main menu nav ol p pre section summary table tbody td tfoot th "
     "thead tr ul".split())
-# Elements whose content is never text of the page.
-UNSEEN = frozenset("head script style template noscript iframe object svg math textarea select button title".split())
+# Elements whose content is never text of the page. All text of a head is in such elements, so
+# a head needs no end tag: what else has text already belongs to the body.
+UNSEEN = frozenset("script style template noscript noframes iframe object svg math textarea select button title".split())
 # Elements whose content is plain text up to their end tag, whatever looks like a tag in it.
 RAW_ENDS = {t: re.compile(rf"</{t}(?=[\s/>])[^>]*>", re.I) for t in "script style noscript iframe textarea title".split()}
 # Where such an element ends that has no end tag.
@@ -112,8 +113,6 @@ def read_page(html: str) -> Page:
         if unseen:
             if closes and tag == unseen:
                 unseen, at = None, after
-            elif unseen == "head" and tag == "body":
-                unseen = None
             else:
                 continue
         else:

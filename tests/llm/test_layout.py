@@ -116,6 +116,11 @@ def test_text_after_a_script_with_a_comparison_stays():
             assert [text for _, text in pages.read_page(page).blocks] == [article[12:-14]]
 
 
+def test_a_head_without_end_tag_ends_where_the_text_begins():
+    page = "<html><head><meta charset=utf-8><title>T</title><style>p{}</style><p>First.<p>Second."
+    assert [text for _, text in pages.read_page(page).blocks] == ["First.", "Second."]
+
+
 def test_page_model_finds_labels_of_pages_it_did_not_see():
     known = pages.labelled_pages()
     right = total = 0
