@@ -35,7 +35,9 @@ BLOCKS = frozenset(
     "thead tr ul".split())
 # Elements whose content is never text of the page. All text of a head is in such elements, so
 # a head needs no end tag: what else has text already belongs to the body.
-UNSEEN = frozenset("script style template noscript noframes iframe object svg math textarea select button title".split())
+UNSEEN = frozenset(
+    "script style template noscript noframes iframe object svg annotation annotation-xml textarea select button "
+    "title".split())
 # Elements whose content is plain text up to their end tag, whatever looks like a tag in it.
 RAW_ENDS = {t: re.compile(rf"</{t}(?=[\s/>])[^>]*>", re.I) for t in "script style noscript iframe textarea title".split()}
 # Where such an element ends that has no end tag.

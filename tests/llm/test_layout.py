@@ -121,6 +121,12 @@ def test_a_head_without_end_tag_ends_where_the_text_begins():
     assert [text for _, text in pages.read_page(page).blocks] == ["First.", "Second."]
 
 
+def test_formulas_stay_in_their_block():
+    page = ("<p>So <math><semantics><mrow><mi>x</mi><mo>=</mo><mn>2</mn></mrow>"
+            "<annotation encoding='application/x-tex'>x=2</annotation></semantics></math> holds.</p>")
+    assert [text for _, text in pages.read_page(page).blocks] == ["So x=2 holds."]
+
+
 def test_page_model_finds_labels_of_pages_it_did_not_see():
     known = pages.labelled_pages()
     right = total = 0
