@@ -9,8 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from payguard.llm import (context_tree, decontaminate, packing, pages, quality, shards, simhash, suffix_dedup,
-                          token_files, urls)
+from payguard.llm import (collocations, context_tree, decontaminate, packing, pages, pieces, quality, search, shards,
+                          simhash, suffix_dedup, token_files, urls)
 from payguard.llm.tokenize import tokenizer_path
 from payguard.session import checkpoint_dir
 
@@ -92,3 +92,23 @@ def token_file_documents(spark: SparkSession, folder: str) -> DataFrame:
     files = token_files.write(_table(spark, folder, "documents"), checkpoint_dir(spark),
                               tokenizer_path("byte_bpe_50k.json"), end_id=0)
     return token_files.read(spark, files).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words stick together most."""
+    return collocations.phrases(_table(spark, folder, "documents"), least=10, most=2000)
+
+
+def benchmark_search(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 documents that fit each benchmark item best."""
+    return search.best_documents(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"), most=20)
+
+
+def piece_round_trips(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's SentencePiece ids and the text they decode to, as digests."""
+    path = tokenizer_path("piece_bpe_32k.model")
+    found = _table(spark, folder, "documents").select("doc_id", pieces.encode(F.col("text"), path).alias("ids"))
+    written = F.array_join(F.col("ids").cast("array<string>"), ",")
+    return found.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
+                        F.sha2(written.cast("binary"), 256).alias("ids_sha256"),
+                        F.sha2(pieces.decode(F.col("ids"), path).cast("binary"), 256).alias("decoded_sha256"))
