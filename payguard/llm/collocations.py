@@ -28,8 +28,8 @@ from payguard.session import materialize
 END = b"\xff"  # never part of a text in UTF-8
 PIECE_ENDS = b".,;:!?\n\x0b\x0c\r"
 FOLDED = bytes(END[0] if c in PIECE_ENDS else LOWER_ASCII[c] for c in range(256))
-BLOCK_BYTES = 32 << 20
-SHARD_BYTES = 16 << 20
+BLOCK_BYTES = 16 << 20
+SHARD_BYTES = 8 << 20
 UNKNOWN_LANGUAGE = "und"
 
 WORDS, PAIRS = 0, 1
