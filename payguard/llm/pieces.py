@@ -18,10 +18,12 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 SPACE = "▁"
+CUT = "\x00"
 NEVER = float("-inf")
 REMEMBERED_PAIRS = 1_000_000
 
@@ -51,8 +53,9 @@ class PieceEncoder:
         self.pieces = [p.piece for p in model.pieces]
         self.growth = [self._grown(p) if p in self.scores else [] for p in self.pieces]
         self.tokens = ahocorasick.Automaton()
+        self.letters = {p: i for i, p in enumerate(self.pieces) if p in self.scores and len(p) == 1}
         for number, piece in enumerate(self.pieces):
-            if piece in self.scores and self.growth[number][-1][1] == piece:  # merging can make it
+            if piece in self.scores and len(piece) > 1 and self.growth[number][-1][1] == piece:  # merging can make it
                 self.tokens.add_word(piece, (number, len(piece)))
         self.tokens.make_automaton()
         if any(SPACE in p.lstrip(SPACE) for p in self.scores):
@@ -60,6 +63,7 @@ class PieceEncoder:
         # What no longer token contains stands alone, and so bounds words as spaces do.
         inner = re.escape("".join({c for p in self.scores if len(p) > 1 for c in p if c != SPACE}))
         self.words = re.compile(f"{SPACE}+[{inner}]*|[{inner}]+|[^{SPACE}{inner}]")
+        self.lines_stand_alone = "\n" not in inner
         self.remembered = remembered
         self.known: dict[str, tuple[int, ...]] = {}
         self.fits: dict[int, bool] = {}
@@ -95,9 +99,9 @@ class PieceEncoder:
                 j += 1
 
     def last_tokens(self, word: str) -> list[int]:
-        """The id of the last token of every prefix but the empty one; -1 where the
-        last character is no token."""
-        last, done, fits, size = [-1] * len(word), -1, self.fits, len(self.pieces)
+        """The id of the last token of every prefix but the empty one: a longer token
+        that fits, else the last character; -1 where that is no token."""
+        last, done, fits, size = [self.letters.get(c, -1) for c in word], -1, self.fits, len(self.pieces)
         for end, (token, length) in self.tokens.iter(word):
             if end == done:
                 continue
@@ -127,11 +131,19 @@ class PieceEncoder:
         found.reverse()
         return tuple(found)
 
+    def _words(self, text: str) -> list[str]:
+        if CUT in text or SPACE + SPACE in text:
+            return self.words.findall(text)
+        text = text.replace(SPACE, CUT + SPACE)
+        if self.lines_stand_alone:
+            text = text.replace("\n", f"{CUT}\n{CUT}")
+        return text.split(CUT)
+
     def encode(self, text: str) -> np.ndarray:
         """The ids of a text, without marks for its begin and end."""
         if not text:
             return np.empty(0, np.int32)
-        words = self.words.findall(SPACE + text.replace(" ", SPACE))
+        words = self._words(SPACE + text.replace(" ", SPACE))
         found = [*map(self.known.get, words)]
         if None in found:
             for at, ids in enumerate(found):
@@ -170,7 +182,8 @@ def decode(ids: Column, path: str) -> Column:
 
     @F.arrow_udf("string")
     def decoded(column: pa.Array) -> pa.Array:
-        library = encoder(path).library
-        return pa.array([library.decode(value.as_py() or []) for value in column], pa.string())
+        library, numbers = encoder(path).library, column.flatten().to_numpy()
+        ends = np.cumsum([0, *pc.list_value_length(column).fill_null(0).to_pylist()]).tolist()
+        return pa.array([library.decode(numbers[a:b].tolist()) for a, b in zip(ends, ends[1:])], pa.string())
 
     return decoded(ids)
