@@ -10,6 +10,7 @@ probabilities. All potentials are counts from labelled pages.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
 from html import unescape
@@ -23,8 +24,11 @@ from pyspark.sql import functions as F
 STATES = ("frame", "main", "other")
 MAIN = STATES.index("main")
 
+# A quote opens a value only right after an equals sign, and only where it is closed again.
 MARKUP = re.compile(
-    r"<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:\"[^\"]*\"|'[^']*'|[^'\">])*)>", re.S)
+    r"<!--.*?(?:-->|\Z)|<[!?][^>]*+>|"
+    r"<(/?)([a-zA-Z][^\s/>]*+)((?:[^=>]++|=\s*+(?:\"[^\"]*+\"|'[^']*+')?+)*+)>", re.S)
+CUT_OFF = re.compile(r"<[a-zA-Z/!?]")
 NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 LABEL = re.compile(r'data-label="(\w+)"')
 SPACE = re.compile(r"\s+")
@@ -42,6 +46,8 @@ UNSEEN = frozenset(
 RAW_ENDS = {t: re.compile(rf"</{t}(?=[\s/>])[^>]*>", re.I) for t in "script style noscript iframe textarea title".split()}
 # Where such an element ends that has no end tag.
 BODY_START = re.compile(r"(?=</head\s*>|<body[\s>])", re.I)
+# Where other such elements end, or the next of their kind begins.
+UNSEEN_TAGS = {t: re.compile(rf"<(/?){t}(?=[\s/>])[^>]*>", re.I) for t in UNSEEN - RAW_ENDS.keys()}
 # An open element that the start of another of the same group ends.
 SIBLINGS = {t: g for g in (("li",), ("dt", "dd"), ("tr",), ("td", "th")) for t in g}
 HOLDERS = frozenset("ul ol menu dl table tbody thead tfoot body".split())
@@ -85,81 +91,105 @@ def _role(tag: str, attributes: str) -> str:
     return next((r for r in found if r != "text"), found[0] if found else "none")
 
 
+class OpenElements:
+    """The block elements that are open, outermost first."""
+
+    def __init__(self, page: Page):
+        self.page, self.stack, self.tags = page, [0], Counter()
+
+    def open(self, tag: str, attributes: str) -> None:
+        """Start a block, which ends a paragraph, and the former item of a list or table."""
+        if self.tags["p"] and self.page.nodes[self.stack[-1]].tag == "p":
+            self._end(len(self.stack) - 1)
+        group = SIBLINGS.get(tag, ())
+        if any(self.tags[t] for t in group):
+            for depth in range(len(self.stack) - 1, 0, -1):
+                held = self.page.nodes[self.stack[depth]].tag
+                if held in group:
+                    self._end(depth)
+                if held in group or held in HOLDERS:
+                    break
+        label = LABEL.search(attributes)
+        self.page.nodes.append(Node(tag, self.stack[-1], _role(tag, attributes), label[1] if label else None))
+        if tag != "hr":
+            self.stack.append(len(self.page.nodes) - 1)
+            self.tags[tag] += 1
+
+    def close(self, tag: str) -> None:
+        """End the innermost element with this tag and all inside it."""
+        if self.tags[tag]:
+            depth = len(self.stack) - 1
+            while self.page.nodes[self.stack[depth]].tag != tag:
+                depth -= 1
+            self._end(depth)
+
+    def _end(self, depth: int) -> None:
+        self.tags.subtract(self.page.nodes[at].tag for at in self.stack[depth:])
+        del self.stack[depth:]
+
+
 def read_page(html: str) -> Page:
-    """The tree of block elements and the blocks of text in page order."""
-    page, stack, parts = Page(), [0], []
-    in_link, unseen, at = False, None, 0
+    """The tree of block elements and the blocks of text in page order.
+
+    An element that is never text, but has no end tag of its own, ends at the next
+    block. A tag that the end of the page cuts off is left out. The time grows with
+    the length of the page, whatever its markup.
+    """
+    page, parts = Page(), []
+    opened = OpenElements(page)
+    in_link, unseen, at = False, False, 0
 
     def text(raw: str) -> None:
-        if raw:
+        if raw and not unseen:
             parts.append(raw)
             if in_link:
-                page.nodes[stack[-1]].linked += len(raw)
+                page.nodes[opened.stack[-1]].linked += len(raw)
 
     def end_block() -> None:
         found = SPACE.sub(" ", unescape("".join(parts))).strip()
         parts.clear()
         if found:
-            page.nodes[stack[-1]].size += len(found)
-            page.blocks.append((stack[-1], found))
+            page.nodes[opened.stack[-1]].size += len(found)
+            page.blocks.append((opened.stack[-1], found))
 
-    match = MARKUP.search(html)
-    while match:
+    last = html.rfind(">") + 1  # no tag ends beyond, so none is looked for there
+    while match := MARKUP.search(html, at, last):
         closes, tag, attributes = match[1], (match[2] or "").lower(), match[3]
         start, after = match.span()
-        raw = tag in RAW_ENDS and not closes and not attributes.endswith("/")
-        if raw:
-            end = RAW_ENDS[tag].search(html, after) or BODY_START.search(html, after)
-            after = end.end() if end else len(html)
-        match = MARKUP.search(html, after)
-        if unseen:
-            if closes and tag == unseen:
-                unseen, at = None, after
-            else:
-                continue
-        else:
-            text(html[at:start])
+        text(html[at:start])
         at = after
-        if raw:
-            continue
-        if tag in UNSEEN:
-            unseen = None if closes or attributes.endswith("/") else tag
+        if not tag:
+            if html.startswith("<!--", start) and not html.endswith("-->", start, after):
+                at = len(html)
+        elif tag in UNSEEN:
+            if closes:
+                unseen = False
+            elif not attributes.endswith("/"):
+                if tag in RAW_ENDS:
+                    end = RAW_ENDS[tag].search(html, after) or BODY_START.search(html, after)
+                    at = end.end() if end else len(html)
+                else:
+                    end = UNSEEN_TAGS[tag].search(html, after)
+                    if end and end[1]:
+                        at = end.end()
+                    else:
+                        unseen = True
         elif tag == "a":
             in_link = not closes
         elif tag == "br":
-            parts.append(" ")
-        elif tag in BLOCKS and closes:
-            end_block()
-            depth = next((i for i in range(len(stack) - 1, 0, -1) if page.nodes[stack[i]].tag == tag), None)
-            if depth:
-                del stack[depth:]
+            text(" ")
         elif tag in BLOCKS:
+            unseen = False
             end_block()
-            _close_implied(page, stack, tag)
-            label = LABEL.search(attributes)
-            page.nodes.append(Node(tag, stack[-1], _role(tag, attributes), label[1] if label else None))
-            if tag != "hr":
-                stack.append(len(page.nodes) - 1)
-    if not unseen:
-        text(html[at:])
+            if closes:
+                opened.close(tag)
+            else:
+                opened.open(tag, attributes)
+    text(CUT_OFF.split(html[at:], maxsplit=1)[0])
     end_block()
     return page
 
 
-def _close_implied(page: Page, stack: list[int], tag: str) -> None:
-    """End a paragraph, or the former item of a list or table, at a new block."""
-    if page.nodes[stack[-1]].tag == "p":
-        stack.pop()
-    group = SIBLINGS.get(tag)
-    for depth in range(len(stack) - 1, 0, -1) if group else ():
-        open_tag = page.nodes[stack[depth]].tag
-        if open_tag in group:
-            del stack[depth:]
-            return
-        if open_tag in HOLDERS:
-            return
-
-
 def _features(node: Node) -> tuple[tuple[str, str], ...]:
     share = node.linked / node.size if node.size else 0
     size = "none" if not node.size else "short" if node.size < 40 else "long"

@@ -1,5 +1,7 @@
 """Packing, token files, shards, URLs and page texts."""
 
+import itertools
+import time
 import zlib
 from collections import defaultdict
 
@@ -121,6 +123,44 @@ def test_a_head_without_end_tag_ends_where_the_text_begins():
     assert [text for _, text in pages.read_page(page).blocks] == ["First.", "Second."]
 
 
+ARTICLE = "<article><p>He saw {}the grey river and the old stone bridge in winter.</p><p>Then he went home.</p></article>"
+
+
+@pytest.mark.parametrize("markup", [
+    "<b title=it's>all</b> ", "<button class=x>Press ", '<a href="x" ">', "<i title='a>b'>", '<i title="never closed>',
+    "<!-- a > b -->", "<svg><text>drawn</text></svg>", "< b and a<3 "])
+def test_untidy_markup_leaves_the_article_whole(markup):
+    blocks = [text for _, text in pages.read_page(ARTICLE.format(markup)).blocks]
+    assert blocks[-1] == "Then he went home." and blocks[0].startswith("He saw")
+    if "button" not in markup:
+        assert blocks[0].endswith("the grey river and the old stone bridge in winter.")
+        assert '"' not in blocks[0] and "drawn" not in blocks[0]
+
+
+@pytest.mark.parametrize("markup", ["<a b", '<a b="', "<div>", "<div></p>", "<button>", "<li><ul>", "<!--", "<p x=' >"])
+def test_long_pages_of_unclosed_markup_take_seconds(markup):
+    start = time.perf_counter()
+    pages.read_page(markup * (1_000_000 // len(markup)) + ">")
+    pages.read_page(markup * (1_000_000 // len(markup)))
+    assert time.perf_counter() - start < 20
+
+
+def test_page_probabilities_are_those_of_all_labellings():
+    model = pages.PageModel(pages.labelled_pages())
+    page = pages.read_page("<nav><a>Menu</a></nav><article><h1>Stone</h1><p>" + "The old bridge. " * 9 + "</p></article>")
+    sums, nodes = np.zeros((len(page.nodes), 3)), page.nodes
+    for states in itertools.product(range(3), repeat=len(nodes)):
+        weight = (1.0, 0.01, 0.01)[states[0]]
+        for node, state in zip(nodes, states):
+            for feature in pages._features(node):
+                weight *= model.fits.get(feature, (1, 1, 1))[state]
+            if node.parent >= 0:
+                weight *= model.follows[states[node.parent]][state]
+        for at, state in enumerate(states):
+            sums[at, state] += weight
+    assert np.allclose(sums / sums.sum(axis=1, keepdims=True), model.marginals(page))
+
+
 def test_formulas_stay_in_their_block():
     page = ("<p>So <math><semantics><mrow><mi>x</mi><mo>=</mo><mn>2</mn></mrow>"
             "<annotation encoding='application/x-tex'>x=2</annotation></semantics></math> holds.</p>")
