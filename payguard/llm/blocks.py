@@ -16,17 +16,13 @@ import numpy as np
 import pyarrow as pa
 
 
-def bounds(keys: np.ndarray, shards: int) -> np.ndarray:
-    """Where each of `shards` equal ranges of 64-bit keys begins and ends in sorted keys."""
-    edges = np.array([(shard << 64) // shards for shard in range(1, shards)], np.uint64)
-    return np.concatenate([[0], np.searchsorted(keys, edges), [len(keys)]]).astype(np.int64)
-
-
 def by_shard(keys: np.ndarray, shards: int) -> Iterator[tuple[int, slice]]:
-    """The shards that sorted keys fall into, with their part of the keys."""
-    edges = bounds(keys, shards)
-    for shard in np.flatnonzero(np.diff(edges)).tolist():
-        yield shard, slice(int(edges[shard]), int(edges[shard + 1]))
+    """The shards that sorted 64-bit keys fall into, each an equal range of keys,
+    with their part of the keys."""
+    of = (keys >> np.uint64(32)) * np.uint64(shards) >> np.uint64(32)
+    starts = np.flatnonzero(np.append(len(keys) > 0, of[1:] != of[:-1])).tolist() if len(keys) else []
+    for a, b in zip(starts, [*starts[1:], len(keys)]):
+        yield int(of[a]), slice(a, b)
 
 
 def arrays(table: pa.Table, column: str, kind: str) -> list[np.ndarray]:
