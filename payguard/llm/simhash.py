@@ -96,6 +96,18 @@ def _tile_links(keys: np.ndarray, codes: np.ndarray, nodes: np.ndarray, radius:
             yield np.stack([nodes[label[moved]], nodes[label[least[moved]]]])
 
 
+def _whole_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[list[np.ndarray]]:
+    """Key, code and node of rows sorted by key, in runs that hold all rows of their keys."""
+    held = [np.empty(0, np.int64)] * 3
+    for batch in batches:
+        if batch.num_rows:
+            held = [np.concatenate([h, batch[name].to_numpy()]) for h, name in zip(held, ("key", "code", "node"))]
+            ready = np.searchsorted(held[0], held[0][-1])
+            yield [h[:ready] for h in held]
+            held = [h[ready:] for h in held]
+    yield held
+
+
 def links(codes: DataFrame, radius: int) -> DataFrame:
     """Links (a, b) between nodes that connect all distinct fingerprints within
     `radius` bits of each other. `codes` has one row per fingerprint: code, node."""
@@ -110,10 +122,8 @@ def links(codes: DataFrame, radius: int) -> DataFrame:
         F.xxhash64("key", "part").alias("key"), "code", "node", F.bit_count("code").alias("bits"))
 
     def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = pa.Table.from_batches(batches)
-        if table.num_rows:
-            arrays = [table[name].to_numpy() for name in ("key", "code", "node")]
-            for a, b in _tile_links(arrays[0], arrays[1].view(np.uint64), arrays[2], radius):
+        for keys, codes, nodes in _whole_keys(batches):
+            for a, b in _tile_links(keys, codes.view(np.uint64), nodes, radius):
                 yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], ["a", "b"])
 
     return dealt.repartition("key").sortWithinPartitions("key", "bits").mapInArrow(compared, "a long, b long")
@@ -121,16 +131,19 @@ def links(codes: DataFrame, radius: int) -> DataFrame:
 
 def near_duplicates(docs: DataFrame, width: int = 4, radius: int = 4,
                     id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """One row per document: doc_id, code (its fingerprint) and component_id,
-    the smallest id reachable over links of at most `radius` differing bits.
+    """One row per document: doc_id, text_mark (a hash of its text), code (its
+    fingerprint), group (the smallest fingerprint reachable over links of at most
+    `radius` differing bits) and component_id, the smallest id in that group.
 
     Texts without words have fingerprint zero and are linked like any others.
-    Rows without an id are left out. Rows that repeat an id stay, linked through
-    each of their fingerprints. An empty table gives no rows.
+    Rows without an id are left out. Rows that repeat an id are rows of their own,
+    linked by their texts alone. An empty table gives no rows.
     """
     rows = picked(docs, doc_id=id_column, text=text_column).filter("doc_id is not null")
-    coded = materialize(rows.select("doc_id", fingerprints(F.col("text"), width).alias("code")))
-    codes = materialize(coded.groupBy("code").agg(F.min("doc_id").alias("node")))
-    found = connected_components(links(codes, radius)).withColumnsRenamed({"component": "found"})
-    reached = codes.join(found, "node", "left").select("code", F.coalesce("found", "node").alias("component_id"))
-    return coded.join(reached, "code").select("doc_id", "code", "component_id")
+    coded = materialize(rows.select("doc_id", F.xxhash64("text").alias("text_mark"),
+                                    fingerprints(F.col("text"), width).alias("code")))
+    codes = materialize(coded.groupBy("code").agg(F.min("doc_id").alias("least")).withColumn("node", F.col("code")))
+    found = connected_components(links(codes.select("code", "node"), radius))
+    grouped = codes.join(found, "node", "left").select("code", "least", F.coalesce("component", "code").alias("group"))
+    reached = grouped.join(grouped.groupBy("group").agg(F.min("least").alias("component_id")), "group")
+    return coded.join(reached, "code").select("doc_id", "text_mark", "code", "group", "component_id")
