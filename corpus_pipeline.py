@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from payguard.llm import decontaminate, packing, quality, simhash, suffix_dedup
 from payguard.llm.tokenize import tokenizer_path
-from payguard.session import checkpoint_dir
+from payguard.session import checkpoint_dir, materialize
 
 
 def good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -25,10 +25,22 @@ def good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document, the one with the smallest id, of each near-duplicate group."""
-    groups = simhash.near_duplicates(docs, width=4, radius=4)
-    dropped = groups.filter("doc_id != component_id").select("doc_id")
-    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+    """One document of each near-duplicate group, the one with the smallest id.
+
+    Rows that share an id are told apart by their texts: of equal ones one stays,
+    and a text goes only for its own group's sake. Rows without an id stay.
+    """
+    found = materialize(simhash.near_duplicates(docs, width=4, radius=4))
+    row = F.struct("doc_id", "text_mark")
+    first = found.groupBy("group").agg(F.min(row).alias("first"))
+    rows = found.groupBy("group", "doc_id", "text_mark").agg(F.count("*").alias("rows")).join(
+        first, "group").select("doc_id", "text_mark", "rows", (row != F.col("first")).alias("copy"))
+    mark = "_".join(["mark", *docs.columns])  # no column has this name yet
+    named, key = docs.withColumn(mark, F.xxhash64("text")), ["doc_id", mark]
+    rows = rows.withColumnRenamed("text_mark", mark)
+    repeated = rows.filter("rows > 1 and not copy").select(key)
+    single = named.join(rows.filter("rows > 1 or copy").select(key), key, "left_anti")
+    return single.unionByName(named.join(repeated, key, "left_semi").dropDuplicates(key)).select(docs.columns)
 
 
 def without_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
