@@ -47,17 +47,20 @@ class ByteLetters(dict):
 class WordEncoder:
     """Encodes texts with the tokenizer at `path`.
 
-    Special tokens written out in a text count as ordinary text. `remembered`
-    bounds the words kept in memory: later new words are encoded each time
-    they appear, with the same result.
+    Special tokens written out in a text become their ids, as by the library's
+    default; with `literal` they count as ordinary text. `remembered` bounds the
+    words kept in memory: later new words are encoded each time they appear, with
+    the same result.
     """
 
-    def __init__(self, path: str, remembered: int = 600_000):
+    def __init__(self, path: str, remembered: int = 600_000, literal: bool = False):
         from tokenizers import Tokenizer
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
+        self.tokenizer.encode_special_tokens = literal
+        added = self.tokenizer.get_added_tokens_decoder().values()
+        self.written_out = () if literal else tuple(t.content for t in added)
         self.model = self.tokenizer.model
         self.folds = self.tokenizer.normalizer is not None
         self.letters = ByteLetters()
@@ -91,7 +94,8 @@ class WordEncoder:
         return ids + self.marks(marks) if marks else ids
 
     def _words(self, text: str) -> list[str]:
-        if not self.shortcut or UNUSUAL.search(text) or any(run in text for run in SPACE_RUNS):
+        if not self.shortcut or UNUSUAL.search(text) or any(run in text for run in SPACE_RUNS) \
+                or any(token in text for token in self.written_out):
             return [text]
         if self.folds:
             return text.split()

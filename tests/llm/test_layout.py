@@ -15,13 +15,14 @@ from payguard.session import checkpoint_dir
 from tests.llm.rows import documents, held, prose
 
 
+@pytest.mark.parametrize("literal", [False, True])
 @pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
-def test_remembered_words_give_the_tokenizers_ids(name):
+def test_remembered_words_give_the_tokenizers_ids(name, literal):
     from tokenizers import Tokenizer
 
     plain = Tokenizer.from_file(tokenizer_path(name))
-    plain.encode_special_tokens = True
-    words = WordEncoder(tokenizer_path(name), remembered=50)
+    plain.encode_special_tokens = literal
+    words = WordEncoder(tokenizer_path(name), remembered=50, literal=literal)
     texts = ["", " ", " a b ", "a\n\nb  c", "don't I'LL 's", "<|endoftext|> x", "é ́b", "\x1c a\xa0 b\x85", "ΑΣ İ ß",
              "😀 1,234.50 --- |", prose(1, 300), "x" * 2000]
     for text in texts:
