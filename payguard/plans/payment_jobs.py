@@ -7,6 +7,7 @@ returns a DataFrame; nothing is collected.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from payguard.operators import features as feat
 from payguard.operators import quality
@@ -19,8 +20,20 @@ def quarantine_payments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ingest_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
-    v = quality.validate_accounts(common.accounts(spark, data_dir))
-    return v.select("account_id", "valid", "reasons")
+    """Batch job: write the accounts that keep the contract, and the others with the
+    rules they break; return the verdict on every account."""
+    return ingest_account_rows(common.accounts(spark, data_dir))[2]
+
+
+def ingest_account_rows(accounts: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The written tables of valid and of invalid accounts, and all verdicts."""
+    judged = quality.validate_accounts(accounts)
+    columns = [F.col(c) for c in accounts.columns]
+    valid = written(judged.where("valid").select(columns), "accounts/valid")
+    invalid = written(judged.where("not valid").select(*columns, "reasons"), "accounts/invalid")
+    none = F.array().cast("array<string>")
+    return valid, invalid, valid.select("account_id", F.lit(True).alias("valid"), none.alias("reasons")).unionByName(
+        invalid.select("account_id", F.lit(False).alias("valid"), "reasons"))
 
 
 def audit_national_ids(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,8 +110,6 @@ def ingest_payments(spark: SparkSession, data_dir: str, out: str | None = None)
     clean table partitioned by date (overwriting), write quarantined rows
     with their broken rules, and write the counts of both; return the clean
     table as written."""
-    from pyspark.sql import functions as F
-
     from payguard.plans.graph_jobs import output_folder
     out = out or output_folder(spark, "ingest")
     clean, bad = quality.split_payments(common.payments(spark, data_dir))
