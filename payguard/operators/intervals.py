@@ -13,7 +13,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from payguard.functions.sizing import broadcast_if_small
 from payguard.operators.features import TID
 from payguard.operators.sequence import micros
 
@@ -52,7 +51,8 @@ def province_days(clean: DataFrame, outages: DataFrame, lookahead_us: int = 0) -
 
 
 def _attach(clean: DataFrame, outages: DataFrame, lookahead_us: int = 0) -> DataFrame:
-    pd_table = broadcast_if_small(province_days(clean, outages, lookahead_us))
+    # One row per province and day: small however many payments there are.
+    pd_table = F.broadcast(province_days(clean, outages, lookahead_us))
     p = clean.select(TID, PROV, micros("timestamp").alias("__t"),
                      F.to_date("timestamp").alias("day"))
     cond = (p[PROV] == pd_table["province_code"]) & (p["day"] == pd_table["day"])

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from payguard.operators import features as feat
 from payguard.operators import quality
 from payguard.plans import common
-from payguard.session import written
+from payguard.session import gathered, written
 
 
 def quarantine_payments(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -113,7 +113,7 @@ def ingest_payments(spark: SparkSession, data_dir: str, out: str | None = None)
     from payguard.plans.graph_jobs import output_folder
     out = out or output_folder(spark, "ingest")
     clean, bad = quality.split_payments(common.payments(spark, data_dir))
-    clean.write.mode("overwrite").partitionBy("date").parquet(out + "/clean")
+    gathered(clean, ["date"]).write.mode("overwrite").partitionBy("date").parquet(out + "/clean")
     bad.write.mode("overwrite").parquet(out + "/quarantine")
     written = spark.read.parquet(out + "/clean")
     quarantined = spark.read.parquet(out + "/quarantine")

@@ -41,9 +41,18 @@ def shared_checkpoint_dir(spark: SparkSession) -> str | None:
     return path or spark.sparkContext.getCheckpointDir()
 
 
+def gathered(df: DataFrame, columns: list[str]) -> DataFrame:
+    """The rows with equal values in `columns` brought together and large groups
+    split again, so that each partition of a written table has a few files of good size."""
+    names = ", ".join(f"`{c}`" for c in columns)
+    return df.sparkSession.sql(f"select /*+ rebalance({names}) */ * from {{rows}}", rows=df)
+
+
 def written(df: DataFrame, name: str, partition_by: list[str] | None = None) -> DataFrame:
     """Write a job's result as a new table in the shared folder and return the
     table as it was written."""
+    if partition_by:
+        df = gathered(df, partition_by)
     path = f"{checkpoint_dir(df.sparkSession).rstrip('/')}/{name}/{uuid.uuid4().hex}"
     df.write.partitionBy(*partition_by or []).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
