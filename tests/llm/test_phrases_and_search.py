@@ -8,7 +8,7 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from payguard.llm import collocations, jobs, pieces, search
+from payguard.llm import collocations, pieces, search
 from payguard.llm.tokenize import tokenizer_path
 from tests.llm.rows import documents, held, prose
 
