@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from payguard.operators import features as feat
 from payguard.operators import scoring, serving
 from payguard.plans import common
+from payguard.plans.graph_model_jobs import graphsage_score
 from payguard.session import written
 from payguard.sources.messages import payment_events
 
@@ -46,7 +47,8 @@ def score_trees(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def decisions_by_rail(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many payments of each rail are blocked or challenged, zeros included."""
+    """How many payments of each rail the tree model alone would block or challenge,
+    zeros included."""
     rails = scored_payments(spark, data_dir).groupBy("payment_rail").agg(
         *[F.count_if(F.col("decision") == d).alias(d) for d in ("BLOCK", "STEP_UP")])
     return rails.unpivot("payment_rail", ["BLOCK", "STEP_UP"], "decision", "payments")
@@ -71,9 +73,10 @@ def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def score_payments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Batch job: write the decision on every clean payment and an alert for
-    each blocked one; return the decisions as written."""
-    scored = written(scored_payments(spark, data_dir), "decisions")
+    """Batch job: score every clean payment with the tree model and its sender with
+    the ring classifier, write the decisions and an alert for each blocked payment,
+    and return the decisions as written."""
+    scored = written(scored_payments(spark, data_dir, graphsage_score(spark, data_dir)), "decisions")
     written(scoring.build_alerts(scored), "alerts")
     return scored.select(feat.TID, "sender_account_id", "timestamp", "payment_rail", "tree_score",
                          "graph_score", "ensemble_score", "decision")

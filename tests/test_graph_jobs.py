@@ -1,16 +1,18 @@
 """Jobs around the ring classifier, and the account tables that ingestion writes."""
 
 import math
+from datetime import datetime
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from payguard.operators import federated
+from payguard.operators import federated, scoring
 from payguard.operators import graph_learning as learning
 from payguard.operators.graphsage import SageModel
-from payguard.plans import common
+from payguard.plans import common, explain_jobs
 from payguard.plans import graph_model_jobs as jobs
+from payguard.plans import scoring_jobs
 from payguard.plans.payment_jobs import ingest_account_rows
 
 
@@ -24,6 +26,33 @@ def test_published_model_gives_the_scores_of_training(spark, sf001):
         assert rows[0].split_auc == (pytest.approx(np.mean(pairs)) if pairs else None)
 
 
+def test_decisions_and_explanations_blend_both_scores(spark, sf001):
+    ring = {r.account_id: r.score for r in jobs.graphsage_score(spark, sf001).collect()}
+    scored = {r.transaction_id: r for r in scoring_jobs.score_payments(spark, sf001).collect()}
+    for r in scored.values():
+        graph = ring.get(r.sender_account_id)
+        assert r.graph_score == (graph and pytest.approx(graph))
+        assert r.ensemble_score == pytest.approx(r.tree_score if graph is None else 0.6 * r.tree_score + 0.4 * graph)
+    explained = explain_jobs.explain_transactions(spark, sf001).collect()
+    assert len(explained) == len(scored) > 500
+    for r in explained:
+        assert r.ensemble_score == pytest.approx(scored[r.transaction_id].ensemble_score)
+        assert r.decision == scored[r.transaction_id].decision
+    assert any(r.graph_attribution for r in explained)
+
+
+def test_every_blocked_payment_has_an_alert(spark):
+    # Scores made up for the test: some far above the limit for blocking.
+    rows = [(f"t{i}", "s", datetime(2024, 7, 4), "EFT", False, i / 20, 0.9, (i / 20) * 0.6 + 0.36) for i in range(21)]
+    scored = spark.createDataFrame(rows, "transaction_id string, sender_account_id string, timestamp timestamp, "
+                                   "payment_rail string, sim_swap_detected boolean, tree_score double, "
+                                   "graph_score double, ensemble_score double")
+    scored = scored.withColumn("decision", scoring.decision_column(F.col("ensemble_score")))
+    blocked = {r.transaction_id for r in scored.where("decision = 'BLOCK'").collect()}
+    alerts = [r.transaction_id for r in scoring.build_alerts(scored).collect()]
+    assert sorted(alerts) == sorted(blocked) and 3 < len(blocked) < 21
+
+
 def test_grid_search_goes_on_where_it_stopped(spark, sf001, tmp_path, monkeypatch):
     fitted, fit = [], learning.fit
 
