@@ -5,10 +5,11 @@ anchor: the piece of `PIECE` bytes in it with the least hash. Equal stretches
 have equal anchors, so only stretches whose anchor stands in several documents
 can repeat, and they are compared where their anchor's key belongs.
 
-There, suffixes arrive in the order of their documents. Each batch is sorted
-into a suffix array and merge-scanned against the levels of an index; then it
-becomes a level itself, and levels of like size are merged, so that there are
-never more levels than the logarithm of the number of batches.
+There, stretches arrive in the order of their documents. Each batch is sorted and
+looked up in the levels of an index, which hold sorted distinct stretches with the
+smallest document of each; then it becomes a level itself, and levels of like size
+are merged, so that there are never more levels than the logarithm of the number
+of batches.
 """
 
 from __future__ import annotations
