@@ -5,11 +5,11 @@ anchor: the piece of `PIECE` bytes in it with the least hash. Equal stretches
 have equal anchors, so only stretches whose anchor stands in several documents
 can repeat, and they are compared where their anchor's key belongs.
 
-There, stretches arrive in the order of their documents. Each batch is sorted and
-looked up in the levels of an index, which hold sorted distinct stretches with the
-smallest document of each; then it becomes a level itself, and levels of like size
-are merged, so that there are never more levels than the logarithm of the number
-of batches.
+There, stretches arrive in the order of their documents. Each batch gets a suffix
+array, ordered by as many bytes as a passage needs, which is merge-scanned against
+the suffix arrays of an index for stretches that smaller documents have. Then it
+becomes a level of the index itself, and levels of like size are merged, so that
+there are never more levels than the logarithm of the number of batches.
 """
 
 from __future__ import annotations
@@ -130,40 +130,56 @@ class Block:
 
 
 class SuffixIndex:
-    """Sorted levels of strings, each with the least document that has it."""
+    """Suffix arrays over one text: each level has places of the text in the order of
+    the `length` bytes that start there, every distinct stretch once, and the least
+    document that has it."""
 
-    def __init__(self):
+    def __init__(self, data: np.ndarray, length: int):
+        self.stretches = np.lib.stride_tricks.sliding_window_view(data, length)
         self.levels: list[tuple[np.ndarray, np.ndarray]] = []
 
-    def add(self, strings: np.ndarray, docs: np.ndarray) -> np.ndarray:
-        """Add a batch whose documents are none before any added earlier; tells
-        which strings a smaller document has."""
+    def _strings(self, places: np.ndarray) -> np.ndarray:
+        return np.ascontiguousarray(self.stretches[places]).view(f"S{self.stretches.shape[1]}").ravel()
+
+    def _scan(self, strings: np.ndarray, level: np.ndarray) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
+        """Goes through sorted strings and a level side by side. Gives, part by part,
+        where in the level the strings stand or would stand, and which are there."""
+        done = 0
+        for start in range(0, len(level), BATCH):
+            held = self._strings(level[start:start + BATCH])
+            end = done + int(np.searchsorted(strings[done:], held[-1], side="right"))
+            at = np.searchsorted(held, strings[done:end])
+            yield slice(done, end), start + at, held[at] == strings[done:end]
+            done = end
+        rest = len(strings) - done
+        yield slice(done, len(strings)), np.full(rest, len(level)), np.zeros(rest, bool)
+
+    def add(self, places: np.ndarray, docs: np.ndarray) -> np.ndarray:
+        """Add a batch of stretches in the order of their documents, none of which is
+        before any added earlier; tells which stretches a smaller document has."""
+        strings = self._strings(places)
         order = np.argsort(strings, kind="stable")
-        ranked, owners = strings[order], docs[order]
+        ranked = strings[order]
         first = np.append(True, ranked[1:] != ranked[:-1])[:len(ranked)]
-        least = owners[first][np.cumsum(first) - 1]
-        unique = ranked[first]
-        group = np.cumsum(first) - 1
-        for held, held_docs in self.levels:
-            at = np.minimum(np.searchsorted(held, unique), len(held) - 1)
-            known = held[at] == unique
-            earlier = np.where(known, held_docs[at], NO_ID)
-            least = np.minimum(least, earlier[group])
-        repeated = np.zeros(len(strings), bool)
-        repeated[order] = least < owners
-        self._merge(unique, owners[first])
+        suffixes, owners = places[order[first]], docs[order[first]]
+        ranked, least = ranked[first], owners.copy()
+        for level, level_docs in self.levels:
+            for part, at, known in self._scan(ranked, level):
+                least[part][known] = np.minimum(least[part][known], level_docs[at[known]])
+        repeated = np.zeros(len(places), bool)
+        repeated[order] = least[np.cumsum(first) - 1] < docs[order]
+        self._merge(suffixes, owners)
         return repeated
 
-    def _merge(self, strings: np.ndarray, docs: np.ndarray) -> None:
-        while self.levels and len(self.levels[-1][0]) < 2 * len(strings):
-            held, held_docs = self.levels.pop()
-            strings, docs = np.concatenate([held, strings]), np.concatenate([held_docs, docs])
-            order = np.argsort(strings, kind="stable")
-            strings, docs = strings[order], docs[order]
-            first = np.append(True, strings[1:] != strings[:-1])
-            docs = np.minimum.reduceat(docs, np.flatnonzero(first))
-            strings = strings[first]
-        self.levels.append((strings, docs))
+    def _merge(self, places: np.ndarray, docs: np.ndarray) -> None:
+        """Adds a level, merged with those before it that are not twice its size."""
+        while self.levels and len(self.levels[-1][0]) < 2 * len(places):
+            level, level_docs = self.levels.pop()
+            found = [(at[~known], np.arange(part.start, part.stop)[~known])
+                     for part, at, known in self._scan(self._strings(places), level)]
+            at, new = (np.concatenate(c) for c in zip(*found))
+            places, docs = np.insert(level, at, places[new]), np.insert(level_docs, at, docs[new])
+        self.levels.append((places, docs))
 
 
 def _repeats(passages: pa.Table, length: int) -> Iterator[tuple[int, np.ndarray]]:
@@ -175,14 +191,13 @@ def _repeats(passages: pa.Table, length: int) -> Iterator[tuple[int, np.ndarray]
     starts = np.cumsum(np.append(0, counts.astype(np.int64) + length - 1))[:-1]
     order = np.argsort(docs, kind="stable")
     sizes = np.cumsum(counts[order].astype(np.int64))
-    index, stretches = SuffixIndex(), np.lib.stride_tricks.sliding_window_view(data, length)
+    index = SuffixIndex(data, length)
     for cut in np.split(order, np.searchsorted(sizes, np.arange(BATCH, sizes[-1], BATCH))):
         if not len(cut):
             continue
         n = counts[cut].astype(np.int64)
         within = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
-        strings = np.ascontiguousarray(stretches[np.repeat(starts[cut], n) + within]).view(f"S{length}").ravel()
-        hit = index.add(strings, np.repeat(docs[cut], n))
+        hit = index.add(np.repeat(starts[cut], n) + within, np.repeat(docs[cut], n))
         found, owner = (np.repeat(places[cut].astype(np.int64), n) + within)[hit], np.repeat(blocks[cut], n)[hit]
         for block in np.unique(owner):
             yield int(block), np.sort(found[owner == block])

@@ -13,6 +13,24 @@ from payguard.llm import context_tree, decontaminate, quality, simhash, suffix_d
 from tests.llm.rows import documents, held, prose
 
 
+def test_levels_of_suffixes_know_every_earlier_stretch(monkeypatch):
+    monkeypatch.setattr(suffix_dedup, "BATCH", 7)
+    rng = np.random.default_rng(5)
+    data = rng.choice(np.frombuffer(b"ab\x00", np.uint8), 900)
+    index, seen, at = suffix_dedup.SuffixIndex(data, 5), {}, 0
+    for size in rng.integers(1, 60, 25):
+        places = np.arange(at, min(at + size, len(data) - 4))
+        docs = places // 11
+        want = []
+        for place, doc in zip(places.tolist(), docs.tolist()):
+            want.append(seen.setdefault(data[place:place + 5].tobytes(), doc) < doc)
+        assert index.add(places, docs).tolist() == want
+        at += size
+    held = [index._strings(places) for places, _ in index.levels]
+    assert all((level[1:] > level[:-1]).all() for level in held)
+    assert all(len(a) >= 2 * len(b) for a, b in zip(held, held[1:])) and sum(map(len, held)) >= len(seen)
+
+
 def test_repeated_passages_match_a_byte_by_byte_search(spark, monkeypatch):
     monkeypatch.setattr(suffix_dedup, "BLOCK_BYTES", 9000)
     monkeypatch.setattr(suffix_dedup, "BATCH", 200)
