@@ -28,11 +28,29 @@ def test_enriched_stream_goes_on_after_a_stop(spark, sf001, tmp_path):
     for part in range(2):
         for file in (tmp_path / f"half{part}").glob("*.parquet"):
             shutil.copy(file, folder / f"{part}.parquet")
-        found = payments.enrich_stream(spark, str(folder), snapshots, out)
+        # Each half spans the whole log, so the second comes up to two weeks late.
+        found = payments.enrich_stream(spark, str(folder), snapshots, out, late_days=30)
     twin = enrich_transactions(monitor_jobs.decoded_payments(spark, sf001), snapshots)
     assert rows_of(found) == rows_of(twin.select(found.columns)) != []
 
 
+def test_days_are_forgotten_once_no_payment_looks_back_on_them(spark, sf001, tmp_path):
+    log = spark.read.parquet(sf001 + "/topic_messages.parquet")
+    out, last = str(tmp_path / "out"), log.agg(F.max("timestamp")).first()[0]
+    later = F.col("timestamp") > last - dt.timedelta(days=4)
+    for part in (~later, later):
+        log.where(part).coalesce(1).write.mode("append").parquet(str(tmp_path / "log"))
+        found = payments.enrich_stream(spark, str(tmp_path / "log"), common.snapshots(spark, sf001), out, late_days=4)
+    twin = enrich_transactions(monitor_jobs.decoded_payments(spark, sf001), common.snapshots(spark, sf001))
+    assert rows_of(found) == rows_of(twin.select(found.columns)) != []
+    newest = found.agg(F.max("timestamp")).first()[0]
+    state = spark.read.format("statestore").load(f"{out}/_checkpoint")
+    held = {r[0] // 86_400_000_000 for r in state.select(F.explode("value.groupState.times")).distinct().collect()}
+    paid = {r[0] for r in found.select(F.unix_date(F.to_date("timestamp"))).distinct().collect()}
+    edge = (newest - dt.timedelta(days=4 + 8)).timestamp() / 86400
+    assert held == {day for day in paid if day > edge} != paid
+
+
 def test_drift_of_the_stream_is_that_of_the_latest_rows(spark, sf001):
     stream = {r.feature: (round(r.psi, 9), r.level) for r in stream_jobs.stream_drift(spark, sf001).collect()}
     batch = {r.feature: (round(r.psi, 9), r.level) for r in monitor_jobs.drift_report(spark, sf001).collect()}
